@@ -71,7 +71,7 @@ def is_pending(c: str | Column = "label_is_mature") -> Column:
 def strict_iso_date(c: str | Column) -> Column:
     """Parse ``yyyy-MM-dd`` text strictly; blank, malformed or impossible dates become null."""
     text = strip_ws(c)
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def nan_to_null(c: str | Column) -> Column:
