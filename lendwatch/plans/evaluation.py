@@ -132,7 +132,7 @@ def evaluate_delayed_labels(
     """Evaluate matured predictions, write rows, report and decision, and return the report row."""
     as_of = _as_date(as_of)
     rows = evaluation_rows(spark, data_dir, as_of)
-    base = output_path(spark, "delayed_evaluation", out_dir) if write else None
+    base = output_path(spark, "delayed_evaluation", out_dir, data_dir) if write else None
     if write:
         # Evaluated rows are written once and reread, which also cuts the lineage of the report.
         rows.withColumn("predicted_label", (F.col("p") >= threshold).cast("int")).write.mode("overwrite").parquet(f"{base}/evaluated_rows")
@@ -152,7 +152,7 @@ def merge_loan_outcomes(spark: SparkSession, data_dir: str, as_of=spec.LOG_AS_OF
     log = FE.current_predictions(read_prediction_log(spark, data_dir))
     merged = O.merge_outcomes_into_log(log, read_loan_outcomes(spark, data_dir), as_of)
     if write:
-        path = output_path(spark, "evaluated_log", out_dir)
+        path = output_path(spark, "evaluated_log", out_dir, data_dir)
         merged.withColumn("prediction_date", F.to_date("prediction_timestamp")).write.mode("overwrite").partitionBy("prediction_date").parquet(path)
         merged = spark.read.parquet(path)
     return merged.select(

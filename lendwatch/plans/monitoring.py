@@ -323,7 +323,7 @@ def monitor_prediction_drift(spark: SparkSession, data_dir: str, out_dir: str |
         cat_psi.select("feature", (F.col("feature_order") + 100).alias("feature_order"), F.lit("categorical").alias("kind"), F.when(~cm, F.col("psi")).alias("psi"), cs.alias("status"))
     )
     if write:
-        base = output_path(spark, "monitoring", out_dir)
+        base = output_path(spark, "monitoring", out_dir, data_dir)
         D.numeric_drift_report(d.numeric_counts, num_psi, rows, num_missing).drop("feature_order").write.mode("overwrite").parquet(f"{base}/numeric_drift_report")
         D.categorical_drift_report(d.category_counts, cat_psi, rows, cat_missing).drop("feature_order").write.mode("overwrite").parquet(f"{base}/categorical_drift_report")
         D.decision_mix(d.current).write.mode("overwrite").parquet(f"{base}/decision_mix")

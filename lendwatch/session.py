@@ -40,12 +40,25 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def output_path(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Folder for one job's tables: ``out_dir`` if given, else below the shared folder."""
+def output_path(spark: SparkSession, job: str, out_dir: str | None = None, data_dir: str | None = None) -> str:
+    """Folder for one job's tables: ``out_dir`` if given, else below the shared folder.
+
+    With ``data_dir`` the folder is keyed by the input folder, so runs over different inputs never
+    mix their tables.
+    """
     base = out_dir.rstrip("/") if out_dir else shared_dir(spark) + "/lendwatch"
+    if data_dir is not None:
+        base = f"{base}/{dataset_key(data_dir)}"
     return f"{base}/{job}"
 
 
+def dataset_key(data_dir: str) -> str:
+    """Short stable key of an input folder."""
+    import hashlib
+
+    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def new_run_id() -> str:
     """A fresh identifier for one run's snapshot partition."""
     return uuid.uuid4().hex[:12]
