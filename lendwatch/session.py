@@ -32,7 +32,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpo
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``; jobs write their tables below it."""
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not value:
+        # A folder set with setCheckpointDir gets a per-application subfolder; use the folder itself.
+        current = spark.sparkContext.getCheckpointDir()
+        value = current.rstrip("/").rsplit("/", 1)[0] if current else None
     if not value:
         raise ValueError("spark.checkpoint.dir is not set; pass an output folder or set it on the session")
     if not spark.sparkContext.getCheckpointDir():
@@ -100,3 +104,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(hpath, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Size and modification time of every file below ``path``: changes whenever the input does."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(hpath, True)
+    parts = []
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    return ";".join(sorted(parts))
