@@ -99,33 +99,51 @@ def approx_reference_edges(ref_values: DataFrame, probs: Sequence[float] = DECIL
     )
 
 
+def _edges_literal(edges: DataFrame) -> Column:
+    """The edges table as a literal map feature -> edges; it is bounded by the feature list."""
+    rows = edges.collect()
+    pairs = []
+    for r in rows:
+        if r["edges"] is not None:
+            pairs += [F.lit(r["feature"]), F.array(*[F.lit(float(v)) for v in r["edges"]])]
+    return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,array<double>>")
+
+
 def numeric_psi_from_counts(side_counts: DataFrame, edges: DataFrame, features: Sequence[str], policy: spec.DriftPolicy = POLICY) -> DataFrame:
     """PSI per numeric feature over reference-quantile bins ``[lo, hi)``, the last bin closed.
 
     Current values outside the reference range are left out of counts and totals and reported
     in ``out_of_range_rows``. Output: feature, reference_rows, current_rows, out_of_range_rows, psi.
+    The edges (at most ``bins + 1`` per feature) are inlined as a literal map, so binning needs no join.
     """
     spark = side_counts.sparkSession
-    wide = wide_counts(side_counts)
-    # At most one edges row per feature (bounded by the feature list), so broadcasting is safe.
-    binned = wide.join(F.broadcast(edges), "feature")
-    e = F.col("edges")
+    e = F.element_at(_edges_literal(edges), F.col("feature"))
     first, last = F.element_at(e, 1), F.element_at(e, -1)
-    in_range = (F.col("value") >= first) & (F.col("value") <= last)
-    bin_idx = F.least(F.size(F.filter(e, lambda x: x <= F.col("value"))) - 1, F.size(e) - 2)
-    binned = binned.withColumn("_in", in_range).withColumn("bin", bin_idx)
-    per_feature = binned.groupBy("feature").agg(
-        F.sum("ref_n").alias("reference_rows"),
-        F.sum("cur_n").alias("current_rows"),
-        F.sum(F.when(~F.col("_in"), F.col("cur_n")).otherwise(0)).alias("out_of_range_rows"),
-        F.sum(F.when(F.col("_in"), F.col("ref_n")).otherwise(0)).alias("_ref_in"),
-        F.sum(F.when(F.col("_in"), F.col("cur_n")).otherwise(0)).alias("_cur_in"),
+    v = F.col("value")
+    in_range = e.isNotNull() & (v >= first) & (v <= last)
+    bin_idx = F.least(F.size(F.filter(e, lambda x: x <= v)) - 1, F.size(e) - 2)
+    ref_n = F.when(F.col("side") == REFERENCE, F.col("n")).otherwise(0)
+    cur_n = F.when(F.col("side") == CURRENT, F.col("n")).otherwise(0)
+    # One pass over the value counts: counts per (feature, bin); bin -1 holds out-of-range values.
+    g = (
+        side_counts.withColumn("bin", F.when(in_range, bin_idx).otherwise(F.lit(-1)))
+        .withColumn("n_edges", F.size(e))
+        .groupBy("feature", "bin")
+        .agg(F.sum(ref_n).alias("r"), F.sum(cur_n).alias("c"), F.max("n_edges").alias("n_edges"))
+        .cache()
+    )
+    per_feature = g.groupBy("feature").agg(
+        F.sum("r").alias("reference_rows"),
+        F.sum("c").alias("current_rows"),
+        F.sum(F.when(F.col("bin") < 0, F.col("c")).otherwise(0)).alias("out_of_range_rows"),
+        F.sum(F.when(F.col("bin") >= 0, F.col("r")).otherwise(0)).alias("_ref_in"),
+        F.sum(F.when(F.col("bin") >= 0, F.col("c")).otherwise(0)).alias("_cur_in"),
+        F.max("n_edges").alias("n_edges"),
     )
-    bins = binned.filter("_in").groupBy("feature", "bin").agg(F.sum("ref_n").alias("r"), F.sum("cur_n").alias("c"))
-    all_bins = edges.filter(F.size("edges") >= 3).select("feature", F.explode(F.sequence(F.lit(0), F.size("edges") - 2)).alias("bin"))
+    all_bins = per_feature.filter(F.col("n_edges") >= 3).select("feature", F.explode(F.sequence(F.lit(0), F.col("n_edges") - 2)).alias("bin"))
     shares = (
-        all_bins.join(bins, ["feature", "bin"], "left")
-        .join(per_feature, "feature")
+        all_bins.join(g.filter(F.col("bin") >= 0).select("feature", "bin", "r", "c"), ["feature", "bin"], "left")
+        .join(per_feature.select("feature", "_ref_in", "_cur_in"), "feature")
         .select(
             "feature",
             _floored(F.coalesce(F.col("r"), F.lit(0)) / F.greatest(F.col("_ref_in"), F.lit(1)), policy.share_floor).alias("rs"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
-from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -269,33 +268,25 @@ CORRELATION_COLUMNS = spec.NUMERIC_FEATURES + ("TARGET",)
 
 
 def _pair_stats(df: DataFrame, cols) -> DataFrame:
-    """One aggregation pass: pair-complete n, covariance and both standard deviations for every pair."""
-    aggs = []
-    for a, b in combinations(cols, 2):
-        ca, cb = F.col(a).cast("double"), F.col(b).cast("double")
-        both = ca.isNotNull() & cb.isNotNull()
-        key = f"{a}|{b}"
-        aggs += [
-            F.count(F.when(both, 1)).alias(f"n#{key}"),
-            F.covar_samp(F.when(both, ca), F.when(both, cb)).alias(f"cov#{key}"),
-            F.stddev_samp(F.when(both, ca)).alias(f"sa#{key}"),
-            F.stddev_samp(F.when(both, cb)).alias(f"sb#{key}"),
-        ]
-    for a in cols:
-        ca = F.col(a).cast("double")
-        aggs += [F.count(ca).alias(f"n#{a}|{a}"), F.stddev_samp(ca).alias(f"sa#{a}|{a}")]
-    wide = df.agg(*aggs)
-    items = []
-    for a, b in combinations(cols, 2):
-        key = f"{a}|{b}"
-        n, cov, sa, sb = (F.col(f"`{p}#{key}`") for p in ("n", "cov", "sa", "sb"))
-        r = F.when((n >= 2) & (sa > 0) & (sb > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / (sa * sb))))
-        items += [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), n.cast("long").alias("n"), r.alias("r"))]
-        items += [F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), n.cast("long").alias("n"), r.alias("r"))]
-    for a in cols:
-        n, sa = F.col(f"`n#{a}|{a}`"), F.col(f"`sa#{a}|{a}`")
-        items += [F.struct(F.lit(a).alias("column_a"), F.lit(a).alias("column_b"), n.cast("long").alias("n"), F.when((n >= 2) & (sa > 0), F.lit(1.0)).alias("r"))]
-    return wide.select(F.explode(F.array(*items)).alias("x")).select("x.*")
+    """Pair-complete n and Pearson r for every ordered pair, from one exploded aggregation.
+
+    Each row is expanded to its column pairs (upper triangle and diagonal) inside the scan stage
+    and partially aggregated there, so only one small row per pair and task is shuffled.
+    """
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    items = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")) for a, b in pairs])
+    long = df.select(F.explode(items).alias("p")).select("p.*").filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    agg = long.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("cov"), F.stddev_samp("x").alias("sa"), F.stddev_samp("y").alias("sb")
+    )
+    r = F.when((F.col("n") >= 2) & (F.col("sa") > 0) & (F.col("sb") > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("cov") / (F.col("sa") * F.col("sb")))))
+    r = F.when((F.col("a") == F.col("b")) & (F.col("n") >= 2) & (F.col("sa") > 0), F.lit(1.0)).otherwise(r)
+    spark = df.sparkSession
+    grid = spark.createDataFrame([(a, b) for a, b in pairs], "a string, b string")
+    upper = grid.join(agg, ["a", "b"], "left").select("a", "b", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), r.alias("r"))
+    lower = upper.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "r")
+    both = upper.unionByName(lower)
+    return both.select(F.col("a").alias("column_a"), F.col("b").alias("column_b"), "n", "r")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,22 +296,12 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     m = FE.reference_rows(read_loan_book(spark, data_dir))
-    aggs = []
-    for a in spec.NUMERIC_FEATURES:
-        ca, cb = F.col(a).cast("double"), F.col("TARGET").cast("double")
-        both = ca.isNotNull() & cb.isNotNull()
-        aggs += [
-            F.count(F.when(both, 1)).alias(f"n_{a}"),
-            F.covar_samp(F.when(both, ca), F.when(both, cb)).alias(f"c_{a}"),
-            F.stddev_samp(F.when(both, ca)).alias(f"sa_{a}"),
-            F.stddev_samp(F.when(both, cb)).alias(f"sb_{a}"),
-        ]
-    wide = m.agg(*aggs)
-    items = []
-    for a in spec.NUMERIC_FEATURES:
-        n, c, sa, sb = F.col(f"n_{a}"), F.col(f"c_{a}"), F.col(f"sa_{a}"), F.col(f"sb_{a}")
-        items.append(F.struct(F.lit(a).alias("feature"), F.when((n >= 2) & (sa > 0) & (sb > 0), c / (sa * sb)).alias("r")))
-    long = wide.select(F.explode(F.array(*items)).alias("x")).select("x.*")
+    items = F.array(*[F.struct(F.lit(a).alias("feature"), F.col(a).cast("double").alias("x")) for a in spec.NUMERIC_FEATURES])
+    pairs = m.select(F.explode(items).alias("p"), F.col("TARGET").cast("double").alias("y")).select("p.*", "y").filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    agg = pairs.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("c"), F.stddev_samp("x").alias("sa"), F.stddev_samp("y").alias("sb"))
+    r = F.when((F.col("n") >= 2) & (F.col("sa") > 0) & (F.col("sb") > 0), F.col("c") / (F.col("sa") * F.col("sb")))
+    grid = spark.createDataFrame([(a,) for a in spec.NUMERIC_FEATURES], "feature string")
+    long = grid.join(agg, "feature", "left").select("feature", r.alias("r"))
     ranked = long.select(
         "feature",
         "r",
