@@ -30,6 +30,9 @@ from lendwatch.sources.tables import table_path
 BOOST = spec.BoostingParams()
 FOREST = spec.ForestParams()
 HOLDOUT_FRACTION = 0.2
+# Bundles loaded in this process, keyed by application and folder: (input fingerprint, bundle). Loading a
+# 300-tree model takes seconds, and several jobs of one session use the same bundle.
+_LOADED: dict[tuple[str, str], tuple[str, MD.Bundle]] = {}
 
 
 def _params(algorithm: str) -> tuple[dict, int]:
@@ -60,9 +63,14 @@ def trained_bundle(spark: SparkSession, data_dir: str, algorithm: str = "boosted
     params, seed = _params(algorithm)
     path = _bundle_dir(spark, data_dir, algorithm, params, seed)
     fp = fingerprint(spark, table_path(data_dir, "loan_book"))
+    cache_key = (spark.sparkContext.applicationId, path)
+    cached = _LOADED.get(cache_key)
+    if cached is not None and cached[0] == fp:
+        return cached[1], path
     if MD.bundle_exists(spark, path):
         bundle = MD.load_bundle(spark, path)
         if bundle.manifest.data_fingerprint == fp:
+            _LOADED[cache_key] = (fp, bundle)
             return bundle, path
     book = read_loan_book(spark, data_dir)
     matured = FE.matured_rows(book, require=True)
@@ -84,6 +92,7 @@ def trained_bundle(spark: SparkSession, data_dir: str, algorithm: str = "boosted
     spark.createDataFrame(imp, "feature string, importance double").write.mode("overwrite").parquet(f"{path}/importances")
     MD.score(bundle, book.withColumn("_row", F.monotonically_increasing_id())).select("_row", "default_probability").write.mode("overwrite").parquet(f"{path}/saved_scores")
     split.unpersist()
+    _LOADED[cache_key] = (fp, bundle)
     return bundle, path
 
 
