@@ -5,7 +5,8 @@
    What is linked already needs no further comparison, so a large group of near copies stays cheap.
 3. The token-group matrix says which tokens occur in a group's sets. A document and a group that share
    fewer tokens than a link needs can't be linked; only the groups left over are opened and compared.
-   As in prefix filtering, the matrix needs only each set's rarest tokens.
+   As in prefix filtering, the matrix needs only each set's rarest tokens. Groups that a document is
+   linked to already are left out.
 
 Sets are compared by 64-bit hashes, at their full size. No pair is dropped by a cap; what is left out
 are comparisons between documents that a chain of links joins already.
@@ -28,6 +29,7 @@ SKETCH_BITS = 17
 GROUP = 200
 PIVOTS = 3
 SHARED = 2
+FILTER_BITS = 22
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -51,8 +53,9 @@ def token_frequencies(docs: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SKETCH_BITS, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                np.add.at(total, shingles(text, size) >> np.uint64(64 - SKETCH_BITS), 1)
+            for at in range(0, batch.num_rows, 500):
+                tokens = np.concatenate([shingles(text, size) for text in batch.column(0).slice(at, 500).to_pylist()])
+                total += np.bincount((tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(total))
         slots = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int32()), pa.array(total[slots])], ["slot", "n"])
 
@@ -76,52 +79,73 @@ class Rarity:
         return renamed
 
 
+def node_of(tokens: np.ndarray) -> int | None:
+    """A 64-bit name of the set; equal sets have equal names, the empty set has none."""
+    return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(tokens.tobytes())))) if len(tokens) else None
+
+
 def summaries(docs: DataFrame, rarity, size: int, percent: int) -> DataFrame:
-    """Per document: set size, a digest of the set, its pivots (lowest hashes) and its rarest tokens."""
+    """Per document: set size, the set's name, its pivots (lowest hashes) and its rarest tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rename = rarity.value
         for batch in batches:
-            counts, digests, pivots, rare = [], [], [], []
+            counts, nodes, pivots, rare = [], [], [], []
             for text in batch.column(1).to_pylist():
                 tokens = shingles(text, size)
                 n = len(tokens)
                 counts.append(n)
-                digests.append(xxhash.xxh3_128_digest(tokens.tobytes()) if n else None)
+                nodes.append(node_of(tokens))
                 mixed = [np.min(tokens * np.uint64(2 * k + 0x9E3779B97F4A7C15)) for k in range(PIVOTS)] if n else []
                 pivots.append(np.array(mixed, np.uint64).view(np.int64))
                 rare.append(rename(tokens)[: n - needed(n, percent) + SHARED].view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(pivots, pa.list_(pa.int64())), pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "n", "digest", "pivots", "rare"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(pivots, pa.list_(pa.int64())), pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "n", "node", "pivots", "rare"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n long, node long, pivots array<long>, rare array<long>")
+
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n long, digest binary, pivots array<long>, rare array<long>")
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A bit per slot of doc_id, set for the given ids. Its size is fixed; when it fills up, it only saves less."""
+    slot = F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(1 << FILTER_BITS))
+    words = ids.select(slot.alias("slot")).selectExpr("cast(slot div 32 as int) word", "shiftleft(1L, cast(slot % 32 as int)) bit").groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    found = np.zeros(1 << (FILTER_BITS - 5), np.int64)
+    found[words["word"]] = words["bits"]
+    return found
 
 
 def token_sets(docs: DataFrame, wanted: DataFrame, rarity, size: int) -> DataFrame:
-    """The full sets of the wanted documents (doc_id, digest), rarest tokens first."""
+    """(node, tokens) of the wanted sets (node, doc_id of one holder), rarest tokens first.
+
+    Texts are read again rather than moved: only the sets asked for leave the scan.
+    """
+    wanted = wanted.select("node", "doc_id").distinct()
+    asked = docs.sparkSession.sparkContext.broadcast(id_filter(wanted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rename = rarity.value
+        rename, bits = rarity.value, asked.value
         for batch in batches:
-            sets = [shingles(text, size) for text in batch.column(1).to_pylist()]
-            digests = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary()), pa.array([rename(s).tobytes() for s in sets], pa.binary())], ["doc_id", "digest", "tokens"])
+            ids = batch.column(0).fill_null(0).to_numpy() % (1 << FILTER_BITS)
+            rows = np.flatnonzero(bits[ids >> 5] >> (ids & 31) & 1)
+            sets = [shingles(text, size) for text in batch.column(1).take(pa.array(rows)).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array([node_of(s) for s in sets], pa.int64()), pa.array([rename(s).tobytes() for s in sets], pa.binary())], ["doc_id", "node", "tokens"])
 
-    chosen = docs.select(F.col("doc_id").cast("long"), "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    return chosen.mapInArrow(run, "doc_id long, digest binary, tokens binary").join(wanted, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, node long, tokens binary")
+    same = found["node"].eqNullSafe(wanted["node"]) & found["doc_id"].eqNullSafe(wanted["doc_id"])
+    return found.join(wanted, same, "left_semi").dropDuplicates(["node"]).select("node", "tokens")
 
 
-def link_members(ids: np.ndarray, classes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join the given classes as far as the members' similarities allow.
+def link_members(classes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """(class, lowest class joined to it) for the classes that links between members join.
 
     Members meet only if they share one of their rarest tokens and are in different classes at that time.
     """
-    _, root = np.unique(classes, return_inverse=True)
+    names, root = np.unique(classes, return_inverse=True)
+    given = root.copy()
     sizes = np.array([len(s) for s in sets])
     heads = [s[: len(s) - needed(len(s), percent) + 1] for s in sets]
     tokens, owner = np.concatenate(heads), np.repeat(np.arange(len(sets)), [len(h) for h in heads])
     order = np.argsort(tokens, kind="stable")
     tokens, owner = tokens[order], owner[order]
-    links = []
     for i, head in enumerate(heads):
         first, last = np.searchsorted(tokens, head), np.searchsorted(tokens, head, "right")
         others = np.unique(np.concatenate([owner[a:b] for a, b in zip(first, last) if b - a > 1] or [owner[:0]]))
@@ -132,77 +156,74 @@ def link_members(ids: np.ndarray, classes: np.ndarray, sets: list[np.ndarray], p
                 continue
             common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
             if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                links.append((int(ids[i]), int(ids[j])))
-                root[root == root[j]] = root[i]
-    return links
+                low, high = sorted((root[i], root[j]))
+                root[root == high] = low
+    joined = np.unique(np.stack([given, root], 1)[given != root], axis=0)
+    return [(int(names[a]), int(names[b])) for a, b in joined]
 
 
 def link_groups(rows: DataFrame, percent: int) -> DataFrame:
-    """Link the members of each ``task``; rows: task, doc_id, class, tokens."""
+    """Link the members of each ``task``; rows: task, class, tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, "task"):
             if group.num_rows > 1:
                 sets = [np.frombuffer(t, np.uint64) for t in group["tokens"].to_pylist()]
-                if links := link_members(group["doc_id"].to_numpy(), group["class"].to_numpy(), sets, percent):
+                if links := link_members(group["class"].to_numpy(), sets, percent):
                     a, b = zip(*links)
                     yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     width = shuffle_width(rows.sparkSession)
-    return rows.select("task", "doc_id", "class", "tokens").repartition(width, "task").sortWithinPartitions("task").mapInArrow(run, "a long, b long")
+    return rows.select("task", "class", "tokens").repartition(width, "task").sortWithinPartitions("task").mapInArrow(run, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
     """Per document its number of distinct n-grams and the smallest doc_id that links lead to.
 
     Two documents are linked when ``100 * common >= percent * union`` of their lower-cased (A-Z) word
-    n-grams. Documents without words have no set and are linked with nothing. Rows of one doc_id are one
-    document: they share its component. Rows without a doc_id join the group of equal texts if there is
-    one, else their component is null. Other columns are ignored.
+    n-grams. Documents without words have no set and are linked with nothing. There is one row per input row;
+    rows that repeat a doc_id with another text are linked by that text. Rows without a doc_id get the
+    component of their text, which is null if no other row is in it. Other columns are ignored.
     """
     spark = docs.sparkSession
     rarity = spark.sparkContext.broadcast(Rarity(token_frequencies(docs, size)))
-    every = written(summaries(docs, rarity, size, percent), "jaccard-sets")
-    same = written(every.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first")), "jaccard-equal")
-    lone = every.where("doc_id is not null and digest is not null").join(same.select("digest", F.col("first").alias("doc_id")), ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
-    lone = written(lone.select("doc_id", "digest", "n", "pivots", "rare"), "jaccard-distinct")
-
-    # Groups of similar sets, each cut into parts that one task can hold.
-    pivots = lone.select("doc_id", "digest", F.posexplode("pivots").alias("k", "pivot")).withColumn("pivot", F.xxhash64("k", "pivot"))
-    sizes = pivots.groupBy("pivot").count().where("count > 1").withColumn("parts", F.ceil(F.col("count") / GROUP))
-    members = written(pivots.join(sizes, "pivot").select("doc_id", "digest", F.xxhash64("pivot", F.pmod(F.xxhash64("doc_id"), "parts")).alias("task")), "jaccard-groups")
-    sets = token_sets(docs, members.select("doc_id", "digest"), rarity, size)
-    links = written(link_groups(members.join(sets, ["doc_id", "digest"]).withColumn("class", F.col("doc_id")), percent), "jaccard-near")
-    classes = components(links)
-
-    # The matrix: which classes (cut into parts) have which rare tokens; only tokens of several classes matter.
-    known = lone.where(F.col("n") > 1).select("doc_id", "digest", "n", "rare").join(classes, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
-    tokens = known.select("doc_id", "digest", "n", "class", F.explode("rare").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("token")
-    cells = written(tokens.join(shared, "token"), "jaccard-cells")
-    large = cells.groupBy("class").agg(F.approx_count_distinct("doc_id").alias("members"))
-    cells = cells.join(large, "class").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / GROUP)))
-    matrix = cells.groupBy("token", "class", "part", "members").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    group = matrix.select("token", F.col("class").alias("group"), "part", F.col("members").alias("group_members"), "low", "high")
-    # Of two classes the smaller one asks. A link needs SHARED common rare tokens, and sizes that fit.
-    asks = (F.col("members") < F.col("group_members")) | ((F.col("members") == F.col("group_members")) & (F.col("class") < F.col("group")))
+    every = written(summaries(docs, rarity, size, percent), "jaccard-documents")
+    sets = written(every.where("node is not null").dropDuplicates(["node"]), "jaccard-sets")
+
+    # Groups of similar sets, each cut into parts that one task can hold. The first pivot's part is a set's home.
+    pivots = sets.select("node", "doc_id", F.posexplode("pivots").alias("k", "pivot"))
+    sizes = pivots.groupBy("k", "pivot").count().where("count > 1").withColumn("parts", F.ceil(F.col("count") / GROUP))
+    members = written(pivots.join(sizes, ["k", "pivot"]).select("node", "doc_id", "k", F.xxhash64("k", "pivot", F.pmod("node", "parts")).alias("task")), "jaccard-groups")
+    near = members.join(token_sets(docs, members, rarity, size), "node").withColumn("class", F.col("node"))
+    classes = written(components(link_groups(near, percent)), "jaccard-classes")
+
+    # The matrix: which groups have which rare tokens. Only tokens that occur in several classes matter.
+    tokens = sets.where("n > 1").select("node", F.explode("rare").alias("token"))
+    known = tokens.join(classes, "node", "left").select("token", F.coalesce("class", "node").alias("class"))
+    shared = known.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("token")
+    homes = members.where("k = 0").select("node", F.col("task").alias("home"))
+    cells = tokens.join(shared, "token").join(sets.select("node", "doc_id", "n"), "node").join(classes, "node", "left").join(homes, "node", "left")
+    cells = written(cells.select("token", "node", "doc_id", "n", F.coalesce("class", "node").alias("class"), F.coalesce("home", "node").alias("home")), "jaccard-cells")
+    matrix = cells.groupBy("token", F.col("home").alias("group")).agg(F.min("class").alias("first"), F.max("class").alias("last"), F.min("n").alias("low"), F.max("n").alias("high"))
+    # Of two groups the members of one ask the other. A link needs SHARED common rare tokens, and sizes that fit.
+    unlinked = (F.col("first") != F.col("class")) | (F.col("last") != F.col("class"))
     fits = (F.col("n") * percent <= F.col("high") * 100) & (F.col("low") * percent <= F.col("n") * 100)
-    opened = cells.drop("part").join(group, "token").where((F.col("class") != F.col("group")) & asks & fits)
-    opened = written(opened.groupBy("doc_id", "digest", "class", "group", "part").count().where(F.col("count") >= SHARED).drop("count"), "jaccard-open")
-
-    # Each opened part meets its askers in blocks; the part's members with shared tokens go to every block.
-    asked = opened.groupBy("group", "part").count().select("group", "part", F.ceil(F.col("count") / GROUP).alias("blocks"))
-    askers = opened.join(asked, ["group", "part"]).select("doc_id", "digest", "class", F.xxhash64("group", "part", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("task"))
-    holders = cells.select("doc_id", "digest", F.col("class").alias("group"), "part").distinct().join(asked, ["group", "part"])
-    holders = holders.select("doc_id", "digest", F.col("group").alias("class"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "group", "part").select("doc_id", "digest", "class", F.xxhash64("group", "part", "block").alias("task"))
+    asking = cells.join(matrix, "token").where((F.col("home") < F.col("group")) & unlinked & fits)
+    opened = written(asking.groupBy("node", "doc_id", "class", "group").count().where(F.col("count") >= SHARED).drop("count"), "jaccard-open")
+
+    # Each opened group meets its askers in blocks; its members with shared tokens go to every block.
+    asked = opened.groupBy("group").count().select("group", F.ceil(F.col("count") / GROUP).alias("blocks"))
+    askers = opened.join(asked, "group").select("node", "doc_id", "class", F.xxhash64("group", F.pmod("node", "blocks")).alias("task"))
+    holders = cells.select("node", "doc_id", "class", F.col("home").alias("group")).distinct().join(asked, "group")
+    holders = holders.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select("node", "doc_id", "class", F.xxhash64("group", "block").alias("task"))
     meeting = written(askers.unionByName(holders), "jaccard-meeting")
-    sets = token_sets(docs, meeting.select("doc_id", "digest"), rarity, size)
-    more = written(link_groups(meeting.join(sets, ["doc_id", "digest"]), percent), "jaccard-far")
-    classes = components(links.unionByName(more))
+    far = components(link_groups(meeting.join(token_sets(docs, meeting, rarity, size), "node"), percent))
 
-    found = every.join(same, "digest", "left").join(classes.withColumnRenamed("doc_id", "first"), "first", "left")
-    whole = found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("class", "first", "doc_id").alias("component_id"))
-    return whole
+    # Classes of sets, joined where later links joined them; then the smallest doc_id of each.
+    final = every.select("doc_id", "n", "node").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    final = final.join(far.select(F.col("node").alias("class"), F.col("class").alias("joined")), "class", "left").withColumn("class", F.coalesce("joined", "class"))
+    lowest = final.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("lowest"))
+    return final.join(lowest, "class", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("lowest", "doc_id").alias("component_id"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
