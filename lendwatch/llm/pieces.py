@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from lendwatch.llm.common import table
 
 SPACE = "▁"
+PUNCTUATION = ",.;:!?|\"$%&*#"
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -110,14 +111,23 @@ class PieceCoder:
             self.automaton.add_word(text, r)
             self.shorter[r] = next((rank[text[:n]] for n in range(len(text) - 1, 0, -1) if rank.get(text[:n], -1) in reachable), -1)
         self.automaton.make_automaton()
-        inner = any(SPACE in t.lstrip(SPACE) or "\n" in t for t in self.texts)
-        # No piece goes on from another character into a space mark or a line end, so these parts are independent.
-        self.parts = re.compile("(?s).+" if inner else f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+")
+        self.parts = self._independent_parts()
         self.coded = [i.to_bytes(4, "little") for i in self.ids]
         self.known: dict[str, bytes] = {}
         self.reach = [n - 1 for n in self.lengths]
         self.apart = Neighbours(self.pairs, self.split)
 
+    def _independent_parts(self) -> re.Pattern:
+        """A pattern that cuts text where no piece reaches across, so that each part can be encoded alone.
+
+        Words come without the punctuation after them, and so repeat more often.
+        """
+        if any(SPACE in t.lstrip(SPACE) or "\n" in t for t in self.texts):
+            return re.compile("(?s).+")
+        joined = {t[i - 1] for t in self.texts for i in range(1, len(t)) if t[i] in PUNCTUATION}
+        letter = f"[^\\W\\d_{re.escape(''.join(sorted(joined)))}]"
+        return re.compile(f"{SPACE}*{letter}+(?=[{SPACE}\n{re.escape(PUNCTUATION)}]|\\Z)|{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+")
+
     def __getstate__(self):
         return self.__dict__ | {"known": {}, "apart": None, "parts": self.parts.pattern}
 
