@@ -129,13 +129,13 @@ def numeric_psi_from_counts(side_counts: DataFrame, edges: DataFrame, features:
         side_counts.withColumn("bin", F.when(in_range, bin_idx).otherwise(F.lit(-1)))
         .withColumn("n_edges", F.size(e))
         .groupBy("feature", "bin")
-        .agg(F.sum(ref_n).alias("r"), F.sum(cur_n).alias("c"), F.max("n_edges").alias("n_edges"))
+        .agg(F.sum(ref_n).alias("r"), F.sum(cur_n).alias("c"), F.sum(F.when(in_range, 0).otherwise(cur_n)).alias("outside"), F.max("n_edges").alias("n_edges"))
         .cache()
     )
     per_feature = g.groupBy("feature").agg(
         F.sum("r").alias("reference_rows"),
         F.sum("c").alias("current_rows"),
-        F.sum(F.when(F.col("bin") < 0, F.col("c")).otherwise(0)).alias("out_of_range_rows"),
+        F.sum("outside").alias("out_of_range_rows"),
         F.sum(F.when(F.col("bin") >= 0, F.col("r")).otherwise(0)).alias("_ref_in"),
         F.sum(F.when(F.col("bin") >= 0, F.col("c")).otherwise(0)).alias("_cur_in"),
         F.max("n_edges").alias("n_edges"),
@@ -282,8 +282,8 @@ def distribution_distances(num_counts: DataFrame, cat_counts: DataFrame, feature
         "feature",
         "value",
         "ref_n",
-        ((F.col("ref_n_below") + F.col("ref_n")) / F.col("R")).alias("Fr"),
-        ((F.col("cur_n_below") + F.col("cur_n")) / F.col("N")).alias("Fc"),
+        F.try_divide(F.col("ref_n_below") + F.col("ref_n"), F.col("R")).alias("Fr"),
+        F.try_divide(F.col("cur_n_below") + F.col("cur_n"), F.col("N")).alias("Fc"),
         "next_value",
         "R",
         "N",
@@ -294,8 +294,8 @@ def distribution_distances(num_counts: DataFrame, cat_counts: DataFrame, feature
         F.max("R").alias("R"),
         F.max("N").alias("N"),
     )
-    ref_mean = wass.select("feature", (F.col("_sx") / F.col("R")).alias("_mu"))
-    var = cdf.join(ref_mean, "feature").groupBy("feature").agg((F.sum(F.col("ref_n") * (F.col("value") - F.col("_mu")) ** 2) / F.max("R")).alias("_var"))
+    ref_mean = wass.select("feature", F.try_divide("_sx", "R").alias("_mu"))
+    var = cdf.join(ref_mean, "feature").groupBy("feature").agg(F.try_divide(F.sum(F.col("ref_n") * (F.col("value") - F.col("_mu")) ** 2), F.max("R")).alias("_var"))
     wass = wass.join(var, "feature").select(
         "feature",
         F.lit("wasserstein").alias("method"),
@@ -304,7 +304,7 @@ def distribution_distances(num_counts: DataFrame, cat_counts: DataFrame, feature
     discrete_num = num_wide.filter(~F.coalesce(F.col("_continuous"), F.lit(False))).select("feature", F.col("value").cast("string").alias("value"), "ref_n", "cur_n")
     discrete = discrete_num.unionByName(wide_counts(cat_counts))
     dt = discrete.groupBy("feature").agg(F.sum("ref_n").alias("R"), F.sum("cur_n").alias("N"))
-    p, q = F.col("ref_n") / F.col("R"), F.col("cur_n") / F.col("N")
+    p, q = F.try_divide("ref_n", "R"), F.try_divide("cur_n", "N")
     m = (p + q) / 2
     term = F.when(p > 0, p * F.log(p / m)).otherwise(0.0) + F.when(q > 0, q * F.log(q / m)).otherwise(0.0)
     js = discrete.join(dt, "feature").groupBy("feature").agg(F.sum(term / 2).alias("_js"), F.max("R").alias("R"), F.max("N").alias("N"))
@@ -339,11 +339,11 @@ def drift_tests(num_counts: DataFrame, cat_counts: DataFrame, features: Sequence
         rs.join(totals, "feature")
         .groupBy("feature")
         .agg(
-            F.max(F.abs((F.col("ref_n_below") + F.col("ref_n")) / F.col("R") - (F.col("cur_n_below") + F.col("cur_n")) / F.col("N"))).alias("statistic"),
+            F.max(F.abs(F.try_divide(F.col("ref_n_below") + F.col("ref_n"), F.col("R")) - F.try_divide(F.col("cur_n_below") + F.col("cur_n"), F.col("N")))).alias("statistic"),
             F.max("R").alias("R"),
             F.max("N").alias("N"),
         )
-        .withColumn("_en", F.col("R") * F.col("N") / (F.col("R") + F.col("N")))
+        .withColumn("_en", F.try_divide(F.col("R") * F.col("N"), F.col("R") + F.col("N")))
         .select(
             "feature",
             F.lit("ks").alias("method"),
@@ -363,21 +363,21 @@ def drift_tests(num_counts: DataFrame, cat_counts: DataFrame, features: Sequence
     d = discrete.join(dt, "feature")
     # Two reference values: pooled two-proportion z on the first value in code-point order.
     z_parts = d.filter(F.col("value") == F.col("_first")).select(
-        "feature", (F.col("ref_n") / F.col("R")).alias("p1"), (F.col("cur_n") / F.col("N")).alias("p2"), "R", "N", "k"
+        "feature", F.try_divide("ref_n", "R").alias("p1"), F.try_divide("cur_n", "N").alias("p2"), "R", "N", "k"
     )
-    pooled = (F.col("p1") * F.col("R") + F.col("p2") * F.col("N")) / (F.col("R") + F.col("N"))
-    z = (F.col("p1") - F.col("p2")) / F.sqrt(pooled * (1 - pooled) * (1 / F.col("R") + 1 / F.col("N")))
+    pooled = F.try_divide(F.col("p1") * F.col("R") + F.col("p2") * F.col("N"), F.col("R") + F.col("N"))
+    z = F.try_divide(F.col("p1") - F.col("p2"), F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), F.col("R")) + F.try_divide(F.lit(1), F.col("N")))))
     z_tests = z_parts.filter(F.col("k") == 2).select(
         "feature",
         F.lit("z").alias("method"),
         F.when(F.col("N") > 0, z).alias("statistic"),
         F.when(F.col("N") > 0, S.normal_two_sided(z)).alias("p_value"),
     )
-    expected = F.col("ref_n") / F.col("R") * F.col("N")
+    expected = F.try_divide("ref_n", "R") * F.col("N")
     chi = (
         d.filter((F.col("k") != 2) & (F.col("ref_n") > 0))
         .groupBy("feature")
-        .agg(F.sum((F.col("cur_n") - expected) ** 2 / expected).alias("_x"), F.max("k").alias("k"), F.max("N").alias("N"))
+        .agg(F.sum(F.try_divide((F.col("cur_n") - expected) ** 2, expected)).alias("_x"), F.max("k").alias("k"), F.max("N").alias("N"))
         .select(
             "feature",
             F.lit("chisquare").alias("method"),

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwatch import spec
-from lendwatch.operators.model import FEATURES_COL, Bundle, classifier, prepare_inputs
+from lendwatch.operators.model import FEATURES_COL, Bundle, classifier, mark_missing, prepare_inputs
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -132,9 +132,7 @@ def shapley_contributions(spark: SparkSession, bundle: Bundle, rows: DataFrame,
     for s, f in enumerate(owners):
         mapping[s, index[f]] = 1.0
     shared = spark.sparkContext.broadcast((trees, base, mapping, features))
-    prepared = prepare_inputs(rows, bundle.manifest.ratio_median)
-    for c in bundle.manifest.numeric_features:
-        prepared = prepared.withColumn(c, F.col(c).cast("double"))
+    prepared = mark_missing(prepare_inputs(rows, bundle.manifest.ratio_median), list(bundle.manifest.numeric_features))
     assembled = bundle.model.transform(prepared).select(F.col(key).alias("_key"), vector_to_array(FEATURES_COL).alias("_x"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

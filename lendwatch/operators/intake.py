@@ -17,9 +17,13 @@ from lendwatch.functions import columns as C
 ALL_FIELDS = spec.APPLICATION_REQUIRED + spec.APPLICATION_OPTIONAL
 PAYLOAD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in ALL_FIELDS])
 
+NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def _number(text: Column) -> Column:
-    d = C.strip_ws(text).try_cast("double")
+    stripped = C.strip_ws(text)
+    # A cast alone would also take suffixes such as ``38d``.
+    d = F.when(stripped.rlike(NUMBER), stripped).try_cast("double")
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
@@ -29,7 +33,9 @@ def parse_applications(apps: DataFrame, payload: str = "payload", received_at: s
     parsed = apps.withColumn("_keys", keys).withColumn("_p", F.from_json(F.col(payload), PAYLOAD_SCHEMA))
     cols: dict[str, Column] = {}
     errs: list[Column] = []
-    malformed = F.col("_keys").isNull()
+    # As the only element of an array, the object can't be followed by other text.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(payload), F.lit("]")))
+    malformed = F.col("_keys").isNull() | (F.coalesce(alone, F.lit(0)) != 1)
     for f in spec.APPLICATION_REQUIRED:
         raw = F.col(f"_p.{f}")
         missing = raw.isNull()
@@ -43,8 +49,8 @@ def parse_applications(apps: DataFrame, payload: str = "payload", received_at: s
         is_int = f in spec.APPLICATION_INTEGER_FIELDS
         bad_type = num.isNull() | ((num != F.floor(num)) if is_int else F.lit(False))
         errs.append(F.when(~missing & bad_type, F.lit(f"{f}:type")))
-        value = F.when(~bad_type, num.cast("long").cast("int") if is_int else num)
-        cols[f"app_{f}"] = value
+        value = F.when(~bad_type, num)  # the range is checked before integers are narrowed
+        cols[f"app_{f}"] = value.try_cast("int") if is_int else value
         if f == "bureau_score":
             bad_range = ~((value == -1) | value.between(300, 900))
         elif f == "number_of_installments":
@@ -68,7 +74,7 @@ def parse_applications(apps: DataFrame, payload: str = "payload", received_at: s
     city, addr = F.col("app_res_years_at_current_city"), F.col("app_res_years_at_current_address")
     age, occ = F.col("app_age"), F.col("app_years_in_occupation")
     down, cost = F.col("app_down_payment_amount"), F.col("app_loan_asset_cost")
-    ratio = down / cost
+    ratio = F.try_divide(down, cost)
     cross = (
         F.when(addr > city, F.lit("cross:address_years"))
         .when(occ > age - 18, F.lit("cross:occupation_years"))

@@ -24,6 +24,8 @@ from lendwatch.session import exists, read_text, write_text
 
 # Spark ML attribute names cannot be empty, so a blank category level is carried under this token.
 BLANK_LEVEL = "\u2400"
+# Stands for a missing number in the trees' inputs; far below every real value.
+MISSING_NUMBER = -1.0e9
 FEATURES_COL = "_features"
 LABEL_COL = "_label"
 WEIGHT_COL = "_weight"
@@ -117,6 +119,12 @@ def prepare_inputs(df: DataFrame, ratio_median: float | None) -> DataFrame:
     return out
 
 
+def mark_missing(df: DataFrame, numeric: list[str]) -> DataFrame:
+    """Numeric inputs as doubles, missing ones as a value below all others that the trees can split on."""
+    number = {c: F.col(c).cast("double") for c in numeric}
+    return df.withColumns({c: F.when(n.isNull() | F.isnan(n), F.lit(MISSING_NUMBER)).otherwise(n) for c, n in number.items()})
+
+
 def class_weight_column(train: DataFrame, algorithm: str, label: str = "TARGET") -> F.Column:
     """Boosting: positives weigh negatives / max(positives, 1). Forest: balanced n / (2 * class count)."""
     counts = train.agg(F.count(F.when(F.col(label) == 0, 1)).alias("neg"), F.count(F.when(F.col(label) == 1, 1)).alias("pos")).first()
@@ -147,10 +155,7 @@ def fit_bundle(
     median_row = exact_median(rated, spec.RATIO).first()
     ratio_median = None if median_row is None else median_row[0]
     prepared = prepare_inputs(rated, ratio_median).filter(F.col(label).isNotNull())
-    # Tree learners reject missing inputs, so rows with a missing numeric input are left out of the fit.
-    complete = prepared
-    for c in numeric:
-        complete = complete.filter(F.col(c).isNotNull() & ~F.isnan(F.col(c)))
+    complete = mark_missing(prepared, numeric)
     fit_rows = complete.withColumn(LABEL_COL, F.col(label).cast("double")).withColumn(WEIGHT_COL, class_weight_column(complete, algorithm, label))
     fit_rows = fit_rows.select(*numeric, *categorical, LABEL_COL, WEIGHT_COL).persist()
     model = build_pipeline(algorithm, numeric, categorical, params, seed).fit(fit_rows)
@@ -177,9 +182,12 @@ def score(bundle: Bundle, df: DataFrame, null_when_input_missing: bool = True) -
     """Add ``default_probability`` (probability of default) to each row; no shuffle."""
     m = bundle.manifest
     prepared = prepare_inputs(df, m.ratio_median)
-    for c in m.numeric_features:
-        prepared = prepared.withColumn(c, F.col(c).cast("double"))
-    out = bundle.model.transform(prepared)
+    # The model reads encoded inputs; the row keeps its own values.
+    given = {c: F.col(c).cast("double") for c in m.numeric_features}
+    given |= {c: F.when(F.col(c) == BLANK_LEVEL, F.lit("")).otherwise(F.col(c)) for c in m.categorical_features}
+    prepared = prepared.withColumn("_given", F.struct(*[v.alias(c) for c, v in given.items()]))
+    out = bundle.model.transform(mark_missing(prepared, list(m.numeric_features)))
+    out = out.withColumns({c: F.col(f"_given.{c}") for c in given}).drop("_given")
     p = vector_to_array(F.col("probability"))[1]
     if null_when_input_missing:
         missing = F.lit(False)

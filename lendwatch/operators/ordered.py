@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendwatch.operators.joins import join_null_safe
+
 DEFAULT_BUCKETS = None
 # A key with at most this many distinct values is handled by one task (exact ``percentile`` keeps a
 # value->count map; a window holds the key's rows). Larger keys are cut into buckets of about
@@ -59,7 +61,7 @@ def running_sums(
         buckets = choose_buckets(counts, keys)
     if buckets > 1:
         edges = _bucket_edges(counts, keys, value, buckets)
-        with_bucket = counts.join(edges, keys, "left") if keys else counts.crossJoin(edges)
+        with_bucket = join_null_safe(counts, edges, keys, "left") if keys else counts.crossJoin(edges)
         with_bucket = with_bucket.withColumn(
             "_bucket", F.size(F.filter(F.col("_edges"), lambda e: e < F.col(value)))
         ).drop("_edges")
@@ -71,7 +73,7 @@ def running_sums(
         *keys, "_bucket", *[F.coalesce(F.sum(f"_bt_{c}").over(w_bucket), F.lit(0)).alias(f"_off_{c}") for c in sum_cols]
     )
     w_in = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    out = with_bucket.join(offsets, keys + ["_bucket"], "left")
+    out = join_null_safe(with_bucket, offsets, keys + ["_bucket"], "left")
     for c in sum_cols:
         out = out.withColumn(f"{c}_below", F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(w_in), F.lit(0)))
     if with_next:
@@ -80,7 +82,7 @@ def running_sums(
         w_next = Window.partitionBy(*keys).orderBy("_bucket")
         nxt = mins.select(*keys, "_bucket", F.lead("_bmin").over(w_next).alias("_next_bucket_min"))
         w_lead = Window.partitionBy(*keys, "_bucket").orderBy(value)
-        out = out.join(nxt, keys + ["_bucket"], "left").withColumn(
+        out = join_null_safe(out, nxt, keys + ["_bucket"], "left").withColumn(
             "next_value", F.coalesce(F.lead(value).over(w_lead), F.col("_next_bucket_min"))
         ).drop("_next_bucket_min")
     return out.drop("_bucket", *[f"_off_{c}" for c in sum_cols])
@@ -137,7 +139,7 @@ def exact_quantiles_from_counts(
     )
     rs = running_sums(counts, keys, value, [count_col], buckets)
     below, n = F.col(f"{count_col}_below"), F.col(count_col)
-    joined = rs.join(targets, keys) if keys else rs.crossJoin(targets)
+    joined = join_null_safe(rs, targets, keys) if keys else rs.crossJoin(targets)
     hits = joined.select(
         *keys,
         F.col(value),

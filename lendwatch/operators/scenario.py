@@ -33,8 +33,13 @@ def _pick(u: Column, shares: tuple[tuple[str, float], ...]) -> Column:
 
 
 def apply_shocks(df: DataFrame, seed: int = 42, shock: spec.ScenarioShock = spec.ScenarioShock()) -> DataFrame:
-    """Apply the scenario's shocks in order; null inputs stay null; the ratio is recomputed last."""
-    content = [F.col(c) for c in df.columns]
+    """Apply the scenario's shocks in order; null inputs stay null; the ratio is recomputed last.
+
+    Equal rows are numbered first, so that each copy gets its own draws.
+    """
+    df = df.withColumn("_row", F.xxhash64(*df.columns))
+    df = df.withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
+    content = [F.col("_row"), F.col("_copy")]
 
     def u(name: str) -> Column:
         return uniform(seed, name, content)
@@ -65,7 +70,7 @@ def apply_shocks(df: DataFrame, seed: int = 42, shock: spec.ScenarioShock = spec
         ("manufacturer", shock.manufacturer),
     ):
         out = out.withColumn(column, F.when(F.col(column).isNotNull(), _pick(u(column), shares)))
-    return out.withColumn(spec.RATIO, C.loan_to_income())
+    return out.withColumn(spec.RATIO, C.loan_to_income()).drop("_row", "_copy")
 
 
 def resample(pool: DataFrame, n: int, seed: int = 42) -> DataFrame:

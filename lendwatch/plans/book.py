@@ -27,7 +27,8 @@ def matured_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_loans(spark: SparkSession, data_dir: str, max_rows: int | None = None) -> DataFrame:
-    return FE.pending_rows(read_loan_book(spark, data_dir), max_rows)
+    """Label-pending loans in account order."""
+    return FE.pending_rows(read_loan_book(spark, data_dir), max_rows).orderBy(F.col("loan_account_no").asc_nulls_last())
 
 
 def maturity_as_of(spark: SparkSession, data_dir: str, as_of=spec.BOOK_AS_OF) -> DataFrame:
@@ -214,7 +215,7 @@ def cost_density(spark: SparkSession, data_dir: str, grid_points: int = GRID_POI
             F.max("_n").alias("n"),
             F.min("v").alias("lo"),
             F.max("v").alias("hi"),
-            F.sqrt(F.sum(F.col("n") * (F.col("v") - F.col("_mu")) ** 2) / (F.max("_n") - 1)).alias("sd"),
+            F.sqrt(F.sum(F.col("n") * (F.col("v") - F.col("_mu")) ** 2) / F.nullif(F.max("_n") - 1, F.lit(0))).alias("sd"),
         )
     )
     q = exact_quantiles_from_counts(counts, ["manufacturer"], "v", [0.25, 0.5, 0.75]).groupBy("manufacturer").agg(

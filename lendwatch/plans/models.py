@@ -175,7 +175,7 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [F.col(c).cast("double") for c in spec.NUMERIC_FEATURES]
     for c, model in zip(spec.CATEGORICAL_FEATURES, indexers):
         levels = list(model.labelsArray[0])
-        parts += [F.when(F.col(c) == F.lit(lv), 1.0).otherwise(0.0) for lv in levels]
+        parts += [F.when(F.col(c) == F.lit(lv or MD.BLANK_LEVEL), 1.0).otherwise(0.0) for lv in levels]
     missing = F.lit(False)
     for c in spec.NUMERIC_INPUTS:
         missing = missing | F.col(c).isNull()

@@ -91,8 +91,8 @@ def payload_json(prefix: str = "") -> Column:
     return F.to_json(F.struct(*[F.col(prefix + c).alias(c) for c in spec.MODEL_FEATURES]), {"ignoreNullFields": "false"})
 
 
-def prediction_records(spark: SparkSession, data_dir: str, out_dir: str | None = None, write: bool = False) -> DataFrame:
-    """Prediction-log records for scored pending loans; with ``write`` they are appended idempotently."""
+def prediction_records(spark: SparkSession, data_dir: str, out_dir: str | None = None, write: bool = True) -> DataFrame:
+    """Prediction-log records for scored pending loans, appended to the log unless they are there already."""
     scores = read_model_scores(spark, data_dir).filter(C.nan_to_null("default_probability").isNotNull())
     book = FE.with_ratio(read_loan_book(spark, data_dir).filter(C.is_pending()))
     j = scores.join(book, "loan_account_no")

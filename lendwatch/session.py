@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -68,14 +67,6 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through the Hadoop file system so it works on any store."""
     jvm = spark.sparkContext._jvm
@@ -92,19 +83,11 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    if is_local_path(path):
-        with open(local_path(path), encoding="utf-8") as fh:
-            return fh.read()
     return "\n".join(r.value for r in spark.read.text(path).collect())
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small text file (a manifest or a decision) through the Hadoop file system."""
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)
-        with open(local_path(path), "w", encoding="utf-8") as fh:
-            fh.write(text)
-        return
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -75,7 +75,8 @@ def stream_score_applications(spark: SparkSession, data_dir: str, out_dir: str |
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = I.parse_applications(batch.dropDuplicates(["application_id"])).persist()
-        append_new(spark, score_applications(parsed, bundle), log_path, "prediction_id", "prediction_date")
+        # An application is logged once, also when it is replayed after the model changed.
+        append_new(spark, score_applications(parsed, bundle), log_path, "application_id", "prediction_date")
         rejects = parsed.filter(~F.col("accepted")).select("application_id", "loan_account_no", "source", "received_at", "payload", "errors")
         append_new(spark, rejects, reject_path, "application_id")
         parsed.unpersist()
