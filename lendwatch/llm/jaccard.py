@@ -190,18 +190,17 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     every = written(summaries(docs, rarity, size, percent), "jaccard-documents")
     sets = written(every.where("node is not null").dropDuplicates(["node"]), "jaccard-sets")
 
-    # Groups of similar sets, each cut into parts that one task can hold. The first pivot's part is a set's home.
+    # Groups of similar sets, each cut into parts that one task can hold. The largest part that a set is in is its home.
     pivots = sets.select("node", "doc_id", F.posexplode("pivots").alias("k", "pivot"))
     sizes = pivots.groupBy("k", "pivot").count().where("count > 1").withColumn("parts", F.ceil(F.col("count") / GROUP))
-    members = written(pivots.join(sizes, ["k", "pivot"]).select("node", "doc_id", "k", F.xxhash64("k", "pivot", F.pmod("node", "parts")).alias("task")), "jaccard-groups")
+    members = written(pivots.join(sizes, ["k", "pivot"]).select("node", "doc_id", "count", F.xxhash64("k", "pivot", F.pmod("node", "parts")).alias("task")), "jaccard-groups")
     near = members.join(token_sets(docs, members, rarity, size), "node").withColumn("class", F.col("node"))
     classes = written(components(link_groups(near, percent)), "jaccard-classes")
 
-    # The matrix: which groups have which rare tokens. Only tokens that occur in several classes matter.
+    # The matrix: which groups have which rare tokens. Only tokens that occur in several sets matter.
     tokens = sets.where("n > 1").select("node", F.explode("rare").alias("token"))
-    known = tokens.join(classes, "node", "left").select("token", F.coalesce("class", "node").alias("class"))
-    shared = known.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("token")
-    homes = members.where("k = 0").select("node", F.col("task").alias("home"))
+    shared = tokens.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("token")
+    homes = members.groupBy("node").agg(F.max(F.struct("count", "task"))["task"].alias("home"))
     cells = tokens.join(shared, "token").join(sets.select("node", "doc_id", "n"), "node").join(classes, "node", "left").join(homes, "node", "left")
     cells = written(cells.select("token", "node", "doc_id", "n", F.coalesce("class", "node").alias("class"), F.coalesce("home", "node").alias("home")), "jaccard-cells")
     matrix = cells.groupBy("token", F.col("home").alias("group")).agg(F.min("class").alias("first"), F.max("class").alias("last"), F.min("n").alias("low"), F.max("n").alias("high"))
