@@ -116,9 +116,9 @@ def id_filter(ids: DataFrame) -> np.ndarray:
 def token_sets(docs: DataFrame, wanted: DataFrame, rarity, size: int) -> DataFrame:
     """(node, tokens) of the wanted sets (node, doc_id of one holder), rarest tokens first.
 
-    Texts are read again rather than moved: only the sets asked for leave the scan.
+    Texts are read again rather than moved: only sets whose holder passes the filter leave the scan. A few
+    others pass too; the caller's join by node drops them.
     """
-    wanted = wanted.select("node", "doc_id").distinct()
     asked = docs.sparkSession.sparkContext.broadcast(id_filter(wanted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,11 +127,9 @@ def token_sets(docs: DataFrame, wanted: DataFrame, rarity, size: int) -> DataFra
             ids = batch.column(0).fill_null(0).to_numpy() % (1 << FILTER_BITS)
             rows = np.flatnonzero(bits[ids >> 5] >> (ids & 31) & 1)
             sets = [shingles(text, size) for text in batch.column(1).take(pa.array(rows)).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array([node_of(s) for s in sets], pa.int64()), pa.array([rename(s).tobytes() for s in sets], pa.binary())], ["doc_id", "node", "tokens"])
+            yield pa.RecordBatch.from_arrays([pa.array([node_of(s) for s in sets], pa.int64()), pa.array([rename(s).tobytes() for s in sets], pa.binary())], ["node", "tokens"])
 
-    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, node long, tokens binary")
-    same = found["node"].eqNullSafe(wanted["node"]) & found["doc_id"].eqNullSafe(wanted["doc_id"])
-    return found.join(wanted, same, "left_semi").dropDuplicates(["node"]).select("node", "tokens")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "node long, tokens binary").where("node is not null").dropDuplicates(["node"])
 
 
 def link_members(classes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
