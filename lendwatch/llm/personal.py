@@ -202,10 +202,23 @@ def tagged_spans(tagger: Tagger, texts: list[str], batch: int = 1024) -> list[li
     return [reconcile(f) for f in found]
 
 
+def text_blocks(texts: list[str], most: int = 1_000_000) -> Iterator[list[str]]:
+    """The texts in order, in blocks of about ``most`` characters; a longer text is in a block whole."""
+    block, held = [], 0
+    for text in texts:
+        block.append(text)
+        held += len(text)
+        if held >= most:
+            yield block
+            block, held = [], 0
+    if block:
+        yield block
+
+
 def personal_spans(tagger: Tagger, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
-    """(base spans, all spans) of each text, sorted by kind and start."""
+    """(base spans, all spans) of each text, sorted by kind and start. Memory doesn't grow with their number."""
     out = []
-    for text, more in zip(texts, tagged_spans(tagger, texts)):
+    for text, more in ((t, m) for block in text_blocks(texts) for t, m in zip(block, tagged_spans(tagger, block))):
         base = sorted(base_spans(text))
         added = []
         for kind, start, end in more:
