@@ -105,10 +105,12 @@ def select_features(df: DataFrame, features: Sequence[str] = spec.MODEL_FEATURES
     leaks = [f for f in features if f in spec.LEAKAGE_COLUMNS]
     if leaks:
         raise ValueError(f"leakage columns cannot be features: {leaks}")
-    frame = df if spec.RATIO in df.columns or spec.RATIO not in features else with_ratio(df)
-    missing = [f for f in features if f not in frame.columns]
+    derived = spec.RATIO in features and spec.RATIO not in df.columns
+    needed = [f for f in features if f != spec.RATIO] + (["loan_asset_cost", "total_income"] if derived else [])
+    missing = sorted(set(needed) - set(df.columns))
     if missing:
         raise ValueError(f"feature columns missing from input: {missing}")
+    frame = with_ratio(df) if derived else df
     meta = [m for m in metadata if m in frame.columns]
     return frame.select(*meta, *features)
 

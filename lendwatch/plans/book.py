@@ -15,6 +15,7 @@ from lendwatch.operators.joins import join_null_safe
 from lendwatch.operators.ordered import exact_quantiles, exact_quantiles_from_counts, value_counts
 from lendwatch.operators.split import stratified_split as split_rows
 from lendwatch.sources import read_loan_book, read_prediction_log
+from lendwatch.sources.tables import stored_columns
 
 
 def _date(value) -> _dt.date:
@@ -48,7 +49,9 @@ def impute_median_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.select_features(read_loan_book(spark, data_dir))
+    book = read_loan_book(spark, data_dir)
+    stored = stored_columns(spark, data_dir, "loan_book")
+    return FE.select_features(book.select(*[c for c in book.columns if c in stored]))
 
 
 def normalize_for_drift(spark: SparkSession, data_dir: str) -> DataFrame:

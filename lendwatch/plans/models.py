@@ -90,7 +90,7 @@ def trained_bundle(spark: SparkSession, data_dir: str, algorithm: str = "boosted
     scored_test.select(*cols, F.col("TARGET").alias("actual_TARGET"), "default_probability", C.binary_label("default_probability", bundle.manifest.threshold).alias("predicted_label")).write.mode("overwrite").parquet(f"{path}/holdout")
     imp = MD.feature_importances(bundle)
     spark.createDataFrame(imp, "feature string, importance double").write.mode("overwrite").parquet(f"{path}/importances")
-    MD.score(bundle, book.withColumn("_row", F.monotonically_increasing_id())).select("_row", "default_probability").write.mode("overwrite").parquet(f"{path}/saved_scores")
+    _scores_by_content(bundle, book).write.mode("overwrite").parquet(f"{path}/saved_scores")
     split.unpersist()
     _LOADED[cache_key] = (fp, bundle)
     return bundle, path
@@ -133,12 +133,18 @@ def score_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("loan_account_no", F.lit(bundle.manifest.model_version).alias("model_version"), "default_probability")
 
 
+def _scores_by_content(bundle: MD.Bundle, book: DataFrame) -> DataFrame:
+    """The score of each distinct row, named by a hash of the row, so that pairing doesn't depend on the file splits."""
+    scored = MD.score(bundle, book.withColumn("_row", F.xxhash64(*book.columns)))
+    return scored.groupBy("_row").agg(F.max("default_probability").alias("default_probability"))
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the stored bundle and compare its scores with the scores written when it was saved."""
     _, path = trained_bundle(spark, data_dir)
     reloaded = MD.load_bundle(spark, path)
     m = reloaded.manifest
-    fresh = MD.score(reloaded, read_loan_book(spark, data_dir).withColumn("_row", F.monotonically_increasing_id())).select("_row", F.col("default_probability").alias("_new"))
+    fresh = _scores_by_content(reloaded, read_loan_book(spark, data_dir)).withColumnRenamed("default_probability", "_new")
     saved = spark.read.parquet(f"{path}/saved_scores")
     diff = saved.join(fresh, "_row", "full").agg(F.max(F.abs(F.coalesce(F.col("default_probability"), F.lit(0.0)) - F.coalesce(F.col("_new"), F.lit(0.0)))).alias("d")).first()["d"]
     return spark.createDataFrame(

@@ -14,6 +14,7 @@ from lendwatch.operators import features as FE
 from lendwatch.operators.ordered import exact_quantiles_from_counts
 from lendwatch.session import output_path
 from lendwatch.sources import read_loan_book, read_prediction_log
+from lendwatch.sources.tables import stored_columns
 
 POLICY = spec.DriftPolicy()
 
@@ -23,6 +24,7 @@ class DriftInputs:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
+        self.data_dir = data_dir
         self.reference = FE.reference_rows(read_loan_book(spark, data_dir))
         self.current = FE.current_predictions(read_prediction_log(spark, data_dir))
 
@@ -46,7 +48,11 @@ class DriftInputs:
         )
 
     def missing_features(self, features) -> set[str]:
-        return {f for f in features if f not in self.reference.columns or f not in self.current.columns}
+        """Features that a side's stored table lacks; the loan book's ratio is derived from two other columns."""
+        book = stored_columns(self.spark, self.data_dir, "loan_book")
+        if {"loan_asset_cost", "total_income"} <= book:
+            book.add(spec.RATIO)
+        return set(features) - (book & stored_columns(self.spark, self.data_dir, "prediction_log"))
 
     @cached_property
     def numeric_psi(self) -> DataFrame:

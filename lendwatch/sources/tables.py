@@ -51,6 +51,11 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*cols)
 
 
+def stored_columns(spark: SparkSession, data_dir: str, name: str) -> set[str]:
+    """Columns that the stored table really has; readers show absent ones as null."""
+    return set(spark.read.parquet(table_path(data_dir, name)).columns)
+
+
 def read_loan_book(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     return read_table(spark, data_dir, "loan_book", fmt)
 
