@@ -268,17 +268,19 @@ def mask_personal(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
     """The documents with personal data masked in ``text``; every row and column stays, null texts stay null."""
     shared = docs.sparkSession.sparkContext.broadcast(tagger or train(docs))
 
-    def run(series: Iterator) -> Iterator:
-        for texts in series:
-            values = ["" if t is None else t for t in texts]
-            masked = [mask(t, every) for t, (_, every) in zip(values, personal_spans(shared.value, values))]
-            yield texts.where(texts.isna(), masked)
+    place = docs.columns.index("text")
 
-    # Spark reads the kind of the function from its type hints, which need the pandas names at run time.
-    import pandas as pd
-
-    run.__annotations__ = {"series": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return docs.withColumn("text", F.pandas_udf(run, "string")("text"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 250):  # few texts at a time are Python strings
+                batch = whole.slice(at, 250)
+                texts = batch.column(place).to_pylist()
+                found = personal_spans(shared.value, [t or "" for t in texts])
+                masked = [None if t is None else mask(t, every) for t, (_, every) in zip(texts, found)]
+                field = batch.schema.field(place)
+                yield batch.set_column(place, field, pa.array(masked, field.type))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

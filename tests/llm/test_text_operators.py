@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -131,6 +132,19 @@ def test_network_finds_held_out_spans_and_leaves_plain_text_alone(spark, documen
     assert [r["text"] for r in masked.orderBy("doc_id").collect()] == ["mail <email> now", None]
 
 
+def test_masking_keeps_rows_and_other_columns(spark):
+    # Made-up addresses; an untrained network that tags nothing leaves the fixed patterns alone.
+    quiet = personal.Tagger(len(personal.KINDS) + 1)
+    quiet.top["b"][0] = 100.0
+    rows = [(1, "write to a.b@example.org today", "x"), (2, None, None), (3, "", "y"), (None, "no data", "z"), (1, "at 10.0.0.1", "x")] * 120
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_email string")
+    out = personal.mask_personal(docs, quiet)
+    assert out.columns == docs.columns
+    want = {"write to a.b@example.org today": "write to <email> today", "at 10.0.0.1": "at <ip>"}
+    assert Counter(map(tuple, out.collect())) == Counter((i, want.get(t, t), c) for i, t, c in rows)
+    assert personal.mask_personal(docs.limit(0), quiet).count() == 0
+
+
 def test_crf_decoding_equals_brute_force():
     from itertools import product
 
