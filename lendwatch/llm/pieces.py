@@ -111,6 +111,7 @@ class PieceCoder:
             self.automaton.add_word(text, r)
             self.shorter[r] = next((rank[text[:n]] for n in range(len(text) - 1, 0, -1) if rank.get(text[:n], -1) in reachable), -1)
         self.automaton.make_automaton()
+        self.words_apart = not any(SPACE in t.lstrip(SPACE) or "\n" in t for t in self.texts)
         self.parts = self._independent_parts()
         self.coded = [i.to_bytes(4, "little") for i in self.ids]
         self.known: dict[str, bytes] = {}
@@ -122,7 +123,7 @@ class PieceCoder:
 
         Words come without the punctuation after them, and so repeat more often.
         """
-        if any(SPACE in t.lstrip(SPACE) or "\n" in t for t in self.texts):
+        if not self.words_apart:
             return re.compile("(?s).+")
         joined = {t[i - 1] for t in self.texts for i in range(1, len(t)) if t[i] in PUNCTUATION}
         letter = f"[^\\W\\d_{re.escape(''.join(sorted(joined)))}]"
@@ -198,6 +199,10 @@ class PieceCoder:
         body = b"".join(map(self._look_up, self.parts.findall(SPACE + text.replace(" ", SPACE))))
         return np.concatenate([np.array([self.bos], "<u4"), np.frombuffer(body, "<u4"), np.array([self.eos], "<u4")])
 
+    def count(self, text: str) -> int:
+        """Tokens of a stretch of a longer text, without the begin and end ids and the added first space."""
+        return sum(map(len, map(self._look_up, self.parts.findall(text.replace(" ", SPACE))))) // 4
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids: marks become spaces, the added first space goes, bytes join to characters."""
         data = b"".join(map(self.surface.__getitem__, ids.tolist()))

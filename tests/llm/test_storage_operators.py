@@ -1,11 +1,12 @@
 """Archives, shards, page texts and chat windows: round trips and laws. All rows here are made up."""
 
 import hashlib
+import os
 import random
 
 import pytest
 
-from lendwatch.llm import chat, pages, shards, warc
+from lendwatch.llm import chat, pages, pieces, shards, warc
 
 
 def test_archives_round_trip(spark, tmp_path):
@@ -69,3 +70,19 @@ def test_chats_are_learnt_once_and_read_back(spark):
         assert (got[conv]["loss_chars"], got[conv]["loss_sha256"]) == (len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
     windows = chat.format_chats(df, budget=200, history=60).where("window > 0 and conv_id = 1").collect()
     assert all(w["text"].startswith("<s>system\n") for w in windows)
+
+
+def test_chat_windows_keep_to_the_budget_in_real_tokens(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE), "rb") as file:
+        coder = pieces.PieceCoder(file.read())
+    rng = random.Random(3)
+    parts = ["é", "7", " ", "  ", "▁", "\n", "</s>", "><", "ss", " word", "🙂", "<s>", "longer words here"]
+    rows = [(conv, turn, "system" if turn == 0 and conv % 2 else ("user", "assistant")[turn % 2], "".join(rng.choice(parts) for _ in range(rng.randrange(50)))) for conv in range(30) for turn in range(40)]
+    rows += [(99, 0, "system", "é7 " * 40), (99, 1, "user", "é7 " * 50), (99, 2, "assistant", "yes")]
+    turns = [chat.make_turn(role, text, chat.inner_tokens(coder, text)) for _, _, role, text in rows]
+    for at in range(0, len(turns), 9):
+        text = chat.Window(own=turns[at : at + 9]).written()[0]
+        assert chat.window_tokens(coder, turns[at : at + 9]) == len(coder.encode(text))
+    windows = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=300, history=60).collect()
+    assert len(windows) > 60
+    assert all(len(coder.encode(w["text"])) <= 300 for w in windows if len(chat.TURN.findall(w["text"])) > 1)
