@@ -1,7 +1,7 @@
 """Extract the main text of web pages by the container that most pages of a host agree on.
 
-Each page scores its containers (elements that hold text blocks) by their text outside links, and votes for the
-best one. A vote names the path of tags and classes, with numbers in classes left out, so that pages of
+Each page scores its containers (elements that hold text blocks) by their text outside links, widens the best one
+to the whole article around it, and votes for that. A vote names the path of tags and classes, with numbers in classes left out, so that pages of
 one template vote alike. Spark counts the votes per host; the second pass reads every page again through
 the winning paths. A page that has none of them uses its own best container.
 """
@@ -136,8 +136,36 @@ def blocks(page: str) -> list[Block]:
 LEAF = re.compile(r"/(?:p|h[1-6]|li|ul|ol|dl|dt|dd|td|th|tr|tbody|thead|table|blockquote|pre|figure|figcaption)(?:\.[^/]*)?$")
 
 
+STORY = re.compile(r"/(?:article|main)(?:\.[^/]*)?(?=/|$)")
+
+
+def under(found: list[Block], path: str) -> list[Block]:
+    return [b for b in found if b.path == path or b.path.startswith(path + "/")]
+
+
+def widen(found: list[Block], path: str) -> str:
+    """The nearest article or main element around ``path``, then outwards while that adds text that isn't mostly links.
+
+    It goes no further out than the outermost article or main around ``path``, and takes in no other article.
+    """
+    around = [path[: m.end()] for m in STORY.finditer(path)]
+    wide = outer = around[-1] if around else path
+    while outer != (around[0] if around else ""):
+        outer = outer.rpartition("/")[0]
+        inside = set(under(found, wide))
+        added = [b for b in under(found, outer) if b not in inside]
+        if any(STORY.search(b.path, len(outer)) for b in added) or added and 2 * sum(b.linked for b in added) >= sum(len(b.text) for b in added):
+            break
+        if added:
+            wide = outer
+    return wide
+
+
 def best_container(found: list[Block]) -> str | None:
-    """Path of the container with the most text outside links; half a block's score goes to the next one out."""
+    """Path of the article around the container with the most text outside links.
+
+    Half a block's score goes to the next container out.
+    """
     scores: dict[str, float] = defaultdict(float)
     for block in found:
         path, score = block.path, float(max(0, len(block.text) - 2 * block.linked))
@@ -146,14 +174,14 @@ def best_container(found: list[Block]) -> str | None:
         scores[path] += score
         if path.rpartition("/")[0]:
             scores[path.rpartition("/")[0]] += score / 2
-    return max(scores, key=lambda p: (scores[p], p)) if scores else None
+    return widen(found, max(scores, key=lambda p: (scores[p], p))) if scores else None
 
 
 def main_text(page: str, paths: list[str]) -> str:
     """The blocks under the first of ``paths`` that has any, else under the page's own best container."""
     found = blocks(page)
     for path in [*paths, best_container(found)]:
-        chosen = [b.text for b in found if path is not None and (b.path == path or b.path.startswith(path + "/"))]
+        chosen = [b.text for b in under(found, path)] if path is not None else []
         if chosen:
             return "\n".join(chosen)
     return ""

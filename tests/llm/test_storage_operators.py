@@ -51,6 +51,21 @@ def test_page_text_without_surroundings(spark):
     assert got[2] == "" and got[3] == "Alone" and len(got) == 5
 
 
+def test_page_text_keeps_all_parts_of_an_article():
+    long = "<p>" + "Some words of the story. " * 20 + "</p>"
+    links = "<div class=more>" + "<a href=x>Another story</a> " * 9 + "</div>"
+    layouts = [
+        f"<article><h1>Head</h1><p>Lead</p><div class=entry-content>{long}</div></article>{links}",
+        f"<main><h1>Head</h1><article><div class=lead><p>Lead</p></div><div class=text>{long}</div></article></main>{links}",
+        f"<article><section class=a><h1>Head</h1></section><section class=b><p>Lead</p></section><section class=c>{long * 3}</section></article>{links}",
+        f"<div class=page><h1>Head</h1><p>Lead</p><div class=wrap><div class=text>{long}</div></div></div>{links}",
+        f"<main><article class=full><h1>Head</h1><p>Lead</p>{long}</article><article class=card><p>Another story in short</p></article></main>",
+    ]
+    for layout in layouts:
+        text = pages.main_text(f"<html><body>{layout}</body></html>", [])
+        assert text.startswith("Head\nLead\nSome words") and "Another" not in text, layout
+
+
 def test_chats_are_learnt_once_and_read_back(spark):
     rng = random.Random(9)
     parts = ["</s>", "[INST] ", "<\\s>", "\\", "\n", "<s>user\n", "[/INST]", "hello ", "<<SYS>>", "é"]
