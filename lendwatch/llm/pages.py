@@ -2,8 +2,8 @@
 
 Each page scores its containers (elements that hold text blocks) by their text outside links, widens the best one
 to the whole article around it, and votes for that. A vote names the path of tags and classes, with numbers in classes left out, so that pages of
-one template vote alike. Spark counts the votes per host; the second pass reads every page again through
-the winning paths. A page that has none of them uses its own best container.
+one template vote alike. Spark counts the votes per host; the second pass reads every page again and takes the
+winning path or the page's own best container, whichever holds most of its text. Votes settle near ties.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 NAME = re.compile(r"/?([a-zA-Z][a-zA-Z0-9:-]*)")
 TAG_END = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
 MIN_SHARE = 0.1
+NEAR_TIE = 0.9
 
 
 class Block(NamedTuple):
@@ -178,13 +179,19 @@ def best_container(found: list[Block]) -> str | None:
 
 
 def main_text(page: str, paths: list[str]) -> str:
-    """The blocks under the first of ``paths`` that has any, else under the page's own best container."""
+    """The blocks under that of ``paths`` or the page's own best container which has the most text outside links.
+
+    The first one within ``NEAR_TIE`` of the most is taken. A path around the own container counts no more than it.
+    """
     found = blocks(page)
-    for path in [*paths, best_container(found)]:
-        chosen = [b.text for b in under(found, path)] if path is not None else []
-        if chosen:
-            return "\n".join(chosen)
-    return ""
+    own = best_container(found)
+    if own is None:
+        return ""
+    chosen = {path: inside for path in [*paths, own] if (inside := under(found, path))}
+    amounts = {path: sum(max(0, len(b.text) - b.linked) for b in inside) for path, inside in chosen.items()}
+    amounts |= {path: amounts[own] for path in amounts if own.startswith(path + "/")}
+    most = max(amounts.values())
+    return "\n".join(b.text for b in chosen[next(p for p, n in amounts.items() if n >= NEAR_TIE * most)])
 
 
 def _host() -> F.Column:

@@ -66,6 +66,16 @@ def test_page_text_keeps_all_parts_of_an_article():
         assert text.startswith("Head\nLead\nSome words") and "Another" not in text, layout
 
 
+def test_pages_of_a_rare_template_keep_their_article(spark):
+    text = "Some words of the story. " * 20
+    common = f"<body><div class=post><p>{text}</p></div><div class=links><a href=x>Another story</a></div></body>"
+    rare = f"<body><div class=post><p>Posted today</p></div><article><h1>Head</h1><p>{text}</p></article></body>"
+    df = spark.createDataFrame([(k, f"http://h/{k}", rare if k == 0 else common) for k in range(30)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in pages.extract_pages(df).collect()}
+    assert got[0] == f"Head\n{text.strip()}"
+    assert {got[k] for k in range(1, 30)} == {text.strip()}
+
+
 def test_chats_are_learnt_once_and_read_back(spark):
     rng = random.Random(9)
     parts = ["</s>", "[INST] ", "<\\s>", "\\", "\n", "<s>user\n", "[/INST]", "hello ", "<<SYS>>", "é"]
