@@ -1,8 +1,8 @@
 """Find e-mail addresses, IP addresses, card numbers and phone numbers in whole texts.
 
 Fixed patterns give the base spans. A character-level LSTM with a CRF adds spans in looser spellings
-(``name (at) host (dot) com``, a phone number without its plus sign); a simple check per kind keeps ordinary
-text out. The network learns from the spans that the patterns find in a bounded sample of documents and
+(``name (at) host (dot) com``, ``10[.]0[.]0[.]1``, phone numbers as written inside a country); a loose check per
+kind, such as the number of digits, keeps ordinary text out. The network learns from the spans that the patterns find in a bounded sample of documents and
 from the same spans respelt. It reads every text in overlapping windows; the windows' spans are joined
 and the set with the highest total score that doesn't overlap is kept.
 """
@@ -34,6 +34,18 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOOSE_EMAIL = re.compile(r"(?<![a-z0-9._%+-])[a-z0-9._%+-]+ ?(?:@|[(\[]at[)\]]) ?[a-z0-9-]+(?: ?(?:\.|[(\[]dot[)\]]) ?[a-z0-9-]+)+", re.I)
 LOOSE_PHONE = re.compile(r"(?<![0-9+])(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}(?![0-9])")
 LOOSE_CARD = re.compile(r"(?<![0-9])[0-9]{4}(?:[./ -][0-9]{4}){3}(?![0-9])")
+#: What may stand between the parts of an IP address, and what phone numbers look like and what they don't.
+GAP = re.compile(r" ?[(\[{]?(?:\.|dot)[)\]}]? ?", re.I)
+PHONE_LIKE = re.compile(r"[0-9]+(?:[ ./()-]{1,3}[0-9]+){1,6}")
+NO_PHONE = re.compile(
+    r"(?<![0-9])(?:(?:19|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:19|20)[0-9]{2})(?![0-9])"  # dates
+    r"|^[0-9]+\.[0-9]+$|^97[89][ -]"  # decimal numbers and book numbers
+)
+#: Digits in each group, and what stands between groups; a bracket means one around the first group.
+PHONE_FORMS = (
+    ((3, 3, 4), "("), ((3, 3, 4), "-"), ((3, 3, 4), "."), ((2, 2, 2, 2, 2), " "), ((2, 2, 2, 2, 2), "."),
+    ((3, 7), " "), ((4, 6), "/"), ((3, 3, 3), " "), ((3, 2, 2, 2), " "), ((2, 3, 2, 2), " "),
+)
 
 WINDOW, OVERLAP = 384, 48
 
@@ -77,13 +89,35 @@ def base_spans(text: str) -> list[Span]:
 
 
 def snap(kind: int, text: str, start: int, end: int) -> tuple[int, int] | None:
-    """The loose spelling around what the network found; None if there is none, so ordinary text stays out."""
+    """The span that the network means, with whole numbers and names; None if it fails a loose check of its kind."""
     pattern = (LOOSE_EMAIL, None, LOOSE_CARD, LOOSE_PHONE)[kind]
     if pattern is not None:
         for found in pattern.finditer(text, max(0, start - 32), end + 32):
             if found.start() < end and start < found.end() and (kind != 2 or luhn(_digits(found.group()))):
                 return found.span()
-    return None
+    if kind == 0:
+        return None
+    # The network may miss the first or last characters of a number.
+    while start < end and not "0" <= text[start] <= "9":
+        start += 1
+    while start < end and not "0" <= text[end - 1] <= "9":
+        end -= 1
+    if start == end:
+        return None
+    while start and "0" <= text[start - 1] <= "9":
+        start -= 1
+    while end < len(text) and "0" <= text[end] <= "9":
+        end += 1
+    inside = text[start:end]
+    count = len(_digits(inside))
+    if kind == 1:
+        parts = GAP.split(inside)
+        good = len(parts) == 4 and all(p.isdecimal() and len(p) <= 3 and int(p) <= 255 for p in parts)
+    elif kind == 2:
+        good = 16 <= count <= 19 and luhn(_digits(inside))
+    else:
+        good = 9 <= count <= 15 and PHONE_LIKE.fullmatch(inside) is not None and NO_PHONE.search(inside) is None
+    return (start, end) if good else None
 
 
 def respell(kind: int, text: str, pick: int) -> str:
@@ -92,17 +126,30 @@ def respell(kind: int, text: str, pick: int) -> str:
         at, dot = (("(at)", "(dot)"), ("[at]", "[dot]"), (" (at) ", " (dot) "), (" @ ", "."))[pick % 4]
         name, _, host = text.partition("@")
         return name + at + host.replace(".", dot)
+    if kind == 1:
+        return text.replace(".", ("[.]", "(.)", "[dot]", " . ", "(dot)", " dot ")[pick % 6])
     digits = _digits(text)
     if kind == 2 and len(digits) == 16:
         return "./- "[pick % 4].join(digits[i : i + 4] for i in range(0, 16, 4))
     if kind == 3 and len(digits) >= 10:
-        d = digits[-10:]
-        return (f"({d[:3]}) {d[3:6]}-{d[6:]}", f"{d[:3]}-{d[3:6]}-{d[6:]}", f"{d[:3]}.{d[3:6]}.{d[6:]}", f"({d[:3]}){d[3:6]}-{d[6:]}")[pick % 4]
+        groups, gap = PHONE_FORMS[pick % len(PHONE_FORMS)]
+        d = digits[-sum(groups) :]
+        if gap == "(":
+            return f"({d[:3]}){' ' * (pick % 2)}{d[3:6]}-{d[6:]}"
+        ends = np.cumsum(groups)
+        return gap.join(d[e - n : e] for n, e in zip(groups, ends))
     return text
 
 
+def plain_number(rng: np.random.Generator) -> str:
+    """An amount or other number that is no personal data, for training. Dates are left to ``snap``."""
+    d = "".join(map(str, rng.integers(0, 10, 10)))
+    forms = (f"{d[:2]},{d[2:5]},{d[5:8]}.{d[8:]}", f"{d[:3]} {d[3:6]}", f"{d[0]}.{d[1:9]}", d)
+    return forms[int(rng.integers(len(forms)))]
+
+
 def examples(texts: list[str], size: int = 80, most: int = 6000, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """Windows of symbols and tags around labelled spans, half of them respelt, and some without spans."""
+    """Windows of symbols and tags around labelled spans, most of them respelt, and some without spans."""
     rng = np.random.default_rng(seed)
     xs, ys = [], []
 
@@ -115,12 +162,25 @@ def examples(texts: list[str], size: int = 80, most: int = 6000, seed: int = 5)
         xs.append(np.pad(encode(text), (0, size - len(text))))
         ys.append(tags)
 
-    for text in texts:
+    def elsewhere(before: str, after: str) -> tuple[str, str]:
+        """A place between two words of any text, so that the network doesn't learn the few places by heart."""
+        text = texts[int(rng.integers(len(texts)))]
+        at = text.find(" ", int(rng.integers(len(text))))
+        near = text[max(0, at - size) : at + size]
+        return (before, after) if at < 0 or re.search("[0-9@]", near) else (text[max(0, at - size) : at + 1], text[at : at + size])
+
+    # Few texts are used again, with other spellings.
+    for text in texts * max(1, min(20, 2000 // max(1, len(texts)))):
         spans = base_spans(text)
         for kind, start, end in spans[:8]:
-            inside = text[start:end]
-            add(text[max(0, start - size) : start], inside, text[end : end + size], kind + 1)
-            add(text[max(0, start - size) : start], respell(kind, inside, int(rng.integers(4))), text[end : end + size], kind + 1)
+            inside, before, after = text[start:end], text[max(0, start - size) : start], text[end : end + size]
+            add(before, inside, after, kind + 1)
+            before, after = elsewhere(before, after)
+            add(before, inside, after, kind + 1)
+            for _ in range(1 if kind == 0 else 2):
+                add(before, respell(kind, inside, int(rng.integers(60))), after, kind + 1)
+            if rng.random() < 0.5:
+                add(before, plain_number(rng), after, 0)
         if len(text) > size and not spans:
             at = int(rng.integers(0, len(text) - size))
             add("", "", text[at : at + size], 0)
@@ -222,9 +282,11 @@ def personal_spans(tagger: Tagger, texts: list[str]) -> list[tuple[list[Span], l
         base = sorted(base_spans(text))
         added = []
         for kind, start, end in more:
-            place = snap(kind, text, start, end)
-            if place and not any(place[0] < e and s < place[1] for _, s, e in base + added):
-                added.append((kind, *place))
+            # The network finds numbers better than it tells their kinds apart; the checks do that.
+            kinds = (kind, *(k for k in (1, 2, 3) if kind and k != kind))
+            place = next(((k, *found) for k in kinds if (found := snap(k, text, start, end))), None)
+            if place and not any(place[1] < e and s < place[2] for _, s, e in base + added):
+                added.append(place)
         out.append((base, sorted(base + added)))
     return out
 

@@ -132,6 +132,20 @@ def test_network_finds_held_out_spans_and_leaves_plain_text_alone(spark, documen
     assert [r["text"] for r in masked.orderBy("doc_id").collect()] == ["mail <email> now", None]
 
 
+def test_network_finds_respelt_spans_and_no_plain_numbers(documents):
+    tagger = personal.train(documents.where("doc_id % 2 = 0"))
+    contexts = [r["text"][:150] for r in documents.where("doc_id % 2 = 1 and length(text) > 200").orderBy("doc_id").select("text").collect()]
+    contexts = [c for c in contexts if not re.search("[0-9@]", c)][:20]
+    # Made-up addresses and numbers.
+    respelt = ["10[.]0[.]0[.]1", "192(.)168(.)7(.)20", "172 . 16 . 4 . 9", "01 23 45 67 89", "06.12.34.56.78", "912 345 678", "(212) 555-0187"]
+    plain = ["2024-03-12", "12.03.2024", "12,345,678.90", "1990-1995", "0.12345678", "1, 2, 3, 4", "2024-03-12 10:30:15"]
+    texts = lambda values: [f"{c} {v} {c}" for c in contexts for v in values]
+    found = zip(respelt * len(contexts), personal.personal_spans(tagger, texts(respelt)))
+    hits = Counter(value for value, (_, every) in found if every)
+    assert sum(hits.values()) >= 0.8 * len(texts(respelt)) > 0, hits
+    assert sum(bool(every) for _, every in personal.personal_spans(tagger, texts(plain))) <= 0.02 * len(texts(plain))
+
+
 def test_masking_keeps_rows_and_other_columns(spark):
     # Made-up addresses; an untrained network that tags nothing leaves the fixed patterns alone.
     quiet = personal.Tagger(len(personal.KINDS) + 1)
