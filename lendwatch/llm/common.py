@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendwatch.session import shared_dir
 
@@ -93,3 +94,30 @@ def grouped(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
             last = keys[start]
     if held:
         yield pa.Table.from_batches(held)
+
+
+def numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Add ``place``: 0, 1, 2 and so on in the given order over all rows, nulls first.
+
+    Each task sorts one range of the rows; only the ranges' sizes meet in one task.
+    """
+    ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *order).sortWithinPartitions(*order)
+    ranges = written(ranges.withColumn("_row", F.monotonically_increasing_id()), name)
+    part, inside = F.shiftright("_row", 33), F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = ranges.groupBy(part.alias("_part")).count()
+    starts = sizes.select("_part", F.expr("sum(count) over (order by _part) - count").alias("_start"))
+    return ranges.withColumn("_part", part).join(F.broadcast(starts), "_part").withColumn("place", F.col("_start") + inside).drop("_part", "_start", "_row")
+
+
+def looked_up(rows: DataFrame, names: DataFrame, key: str, count: str, total: int) -> DataFrame:
+    """Left join with a table that has every key once (null is a key too) and says how many rows carry it.
+
+    Keys of over a thousandth of all ``total`` rows are joined by broadcast, as there are under a thousand of
+    them; so no task gets all rows of a hot key. The others are joined by a shuffle, or as Spark sees fit.
+    """
+    hot = names.where(F.col(count) * 1000 > total)
+    few = F.broadcast(hot.withColumnRenamed(key, "_key").drop(count))
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    often = rows.join(few, same).drop("_key")
+    seldom = rows.join(few, same, "left_anti").join(names.where(F.col(count) * 1000 <= total).withColumnRenamed(key, "_key").drop(count), same, "left").drop("_key")
+    return often.unionByName(seldom)
