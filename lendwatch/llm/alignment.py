@@ -14,11 +14,13 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 import tiktoken
@@ -70,18 +72,21 @@ class TwoTokenizers:
         ]
         self.size_a, self.size_b = (np.array([len(x) for x in names], np.int64) for names in (self.bytes_a, self.bytes_b))
         # Ids as text, each once per sign that may follow it.
-        self.written = [f"{i}{sign}" for sizes, signs in ((self.size_a, ",|"), (self.size_b, ",;")) for sign in signs for i in range(len(sizes))]
+        self.written = np.array([f"{i}{sign}" for sizes, signs in ((self.size_a, ",|"), (self.size_b, ",;")) for sign in signs for i in range(len(sizes))], "S")
+        if not {bytes([b]) for b in range(256)} <= set(self.bytes_a):
+            raise ValueError("the byte-level vocabulary lacks a byte, so it can't write every text")
 
     def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """Both tokenizers' ids of a blank and the text; none if their bytes aren't just that."""
+        """Both tokenizers' ids of a blank and the text; none if their bytes aren't just that.
+
+        Byte-level tokens are always the text's bytes; pieces may not be, as for a text with the mark of blanks.
+        """
         if not text:
             return [], []
         whole = " " + text
         a = self.fast.encode_ordinary(whole) if self.fast and len(text) < LONG_TEXT else self.slow.encode(whole, add_special_tokens=False).ids
         b = self.pieces.encode(text)
-        data = whole.encode()
-        same = b"".join(map(self.bytes_a.__getitem__, a)) == data == b"".join(map(self.bytes_b.__getitem__, b))
-        return (a, b) if same else ([], [])
+        return (a, b) if b"".join(map(self.bytes_b.__getitem__, b)) == whole.encode() else ([], [])
 
 
 @lru_cache(maxsize=1)
@@ -90,31 +95,36 @@ def _tokenizers(byte_json: str, piece_model: bytes) -> TwoTokenizers:
 
 
 def ranks(shorter: list[int], longer: list[int]) -> list[int]:
-    """For each end of the shorter list, how many ends of the longer one lie before it, by galloping."""
+    """For each end of the shorter list, how many ends of the longer one lie before it, by galloping.
+
+    Both lists rise strictly and have the same last end.
+    """
     out, at, last = [], 0, len(longer) - 1
+    add = out.append
     for end in shorter:
-        if longer[at] < end:
-            step = 1
-            while at + step < last and longer[at + step] < end:
-                at += step
-                step *= 2
-            at = bisect_left(longer, end, at + 1, min(at + step, last) + 1)
-        out.append(at)
-        if at > last:
-            out.extend([at] * (len(shorter) - len(out)))
-            break
+        other = longer[at]
+        if other < end:
+            at += 1
+            other = longer[at]
+            if other < end:
+                step = 1
+                while at + step < last and longer[at + step] < end:
+                    at += step
+                    step *= 2
+                at = bisect_left(longer, end, at + 1, min(at + step, last) + 1)
+                other = longer[at]
+        add(at)
+        if other == end:
+            at += 1
     return out
 
 
 def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(token of a, token of b) of every overlap, and the common ends as positions in both lists.
-
-    Both lists rise strictly and end at the same byte.
-    """
+    """(token of a, token of b) of every overlap, and the common ends as positions in both lists."""
     swap = len(ends_a) > len(ends_b)
     shorter, longer = (ends_b, ends_a) if swap else (ends_a, ends_b)
     before = np.array(ranks(shorter.tolist(), longer.tolist()), np.int64)
-    hit = longer[np.minimum(before, len(longer) - 1)] == shorter
+    hit = longer[before] == shorter
     # A token overlaps the other side's tokens from the one that its start lies in to the one that its end lies in.
     first = np.concatenate([[0], (before + hit)[:-1]])
     width = before - first + 1
@@ -124,7 +134,7 @@ def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.nda
     return (long, short, common[1], common[0]) if swap else (short, long, *common)
 
 
-def groups_text(coder: TwoTokenizers, a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray) -> str:
+def groups_text(coder: TwoTokenizers, a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray) -> bytes:
     """The groups as ``a1,a2|b1;a3|b2,b3``: ids of a, then of b, up to each common end."""
     n = len(coder.size_a)
     words_a, words_b = a.copy(), b + 2 * n
@@ -135,7 +145,7 @@ def groups_text(coder: TwoTokenizers, a: np.ndarray, b: np.ndarray, cut_a: np.nd
     order = np.empty(len(a) + len(b), np.int64)
     order[np.arange(len(a)) + np.repeat(cut_b + 1 - sizes_b, sizes_a)] = words_a
     order[np.arange(len(b)) + np.repeat(cut_a + 1, sizes_b)] = words_b
-    return "".join(map(coder.written.__getitem__, order.tolist()))[:-1]
+    return coder.written[order].tobytes().translate(None, b"\0")[:-1]
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -163,7 +173,8 @@ def _aligned_blocks(docs: DataFrame, byte_json: str, piece_model: bytes, with_gr
 
         def close() -> pa.RecordBatch:
             sizes = [len(x) for x in links]
-            pairs, index, counts = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
+            index, pairs = pd.factorize(np.concatenate(links))
+            counts = np.bincount(index, minlength=len(pairs))
             order = np.argsort(-counts, kind="stable")  # frequent pairs get small numbers, which pack well
             place = np.empty(len(order), np.int64)
             place[order] = np.arange(len(order))
@@ -176,13 +187,13 @@ def _aligned_blocks(docs: DataFrame, byte_json: str, piece_model: bytes, with_gr
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py() or ""
-                a, b = (np.array(x, np.int64) for x in coder.encode(text))
-                groups, found, cuts = "", np.empty(0, np.int64), 0
+                a, b = (np.array(array("q", x)) for x in coder.encode(text))
+                groups, found, cuts = b"", np.empty(0, np.int64), 0
                 if len(a):
                     i, j, cut_a, cut_b = overlaps(np.cumsum(coder.size_a[a]), np.cumsum(coder.size_b[b]))
                     groups, found, cuts = groups_text(coder, a, b, cut_a, cut_b), a[i] << PAIR | b[j], len(cut_a)
-                digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
-                held.append((doc_id, len(a), len(b), cuts, len(found), groups if with_groups else None, digest))
+                digest = hashlib.sha256(groups).hexdigest() if groups else ""
+                held.append((doc_id, len(a), len(b), cuts, len(found), groups.decode() if with_groups else None, digest))
                 links.append(found)
                 chars += len(text) + 100
                 if chars > block_chars:
