@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwatch.llm.common import grouped, shuffle_width, table, window_hashes, word_hashes, written
+from lendwatch.llm.common import grouped, looked_up, shuffle_width, table, window_hashes, word_hashes, written
 from lendwatch.llm.graph import components
 
 SKETCH_BITS = 17
@@ -85,7 +85,7 @@ def node_of(tokens: np.ndarray) -> int | None:
 
 
 def summaries(docs: DataFrame, rarity, size: int, percent: int) -> DataFrame:
-    """Per document: set size, the set's name, its pivots (lowest hashes) and its rarest tokens."""
+    """Per document: a hash of its text, set size, the set's name, its pivots (lowest hashes) and its rarest tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rename = rarity.value
@@ -99,9 +99,9 @@ def summaries(docs: DataFrame, rarity, size: int, percent: int) -> DataFrame:
                 mixed = [np.min(tokens * np.uint64(2 * k + 0x9E3779B97F4A7C15)) for k in range(PIVOTS)] if n else []
                 pivots.append(np.array(mixed, np.uint64).view(np.int64))
                 rare.append(rename(tokens)[: n - needed(n, percent) + SHARED].view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(pivots, pa.list_(pa.int64())), pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "n", "node", "pivots", "rare"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(pivots, pa.list_(pa.int64())), pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "text_hash", "n", "node", "pivots", "rare"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n long, node long, pivots array<long>, rare array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(run, "doc_id long, text_hash long, n long, node long, pivots array<long>, rare array<long>")
 
 
 def id_filter(ids: DataFrame) -> np.ndarray:
@@ -175,13 +175,10 @@ def link_groups(rows: DataFrame, percent: int) -> DataFrame:
     return rows.select("task", "class", "tokens").repartition(width, "task").sortWithinPartitions("task").mapInArrow(run, "a long, b long")
 
 
-def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
-    """Per document its number of distinct n-grams and the smallest doc_id that links lead to.
+def linked_sets(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """(documents, sets): every row with its set (``node``, null without words), and every set with its group.
 
-    Two documents are linked when ``100 * common >= percent * union`` of their lower-cased (A-Z) word
-    n-grams. Documents without words have no set and are linked with nothing. There is one row per input row;
-    rows that repeat a doc_id with another text are linked by that text. Rows without a doc_id get the
-    component of their text, which is null if no other row is in it. Other columns are ignored.
+    ``first`` is the group's first document as (no_id, doc_id, text_hash); ``rows`` says how many documents have the set.
     """
     spark = docs.sparkSession
     rarity = spark.sparkContext.broadcast(Rarity(token_frequencies(docs, size)))
@@ -201,12 +198,23 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     homes = members.groupBy("node").agg(F.max(F.struct("count", "task"))["task"].alias("home"))
     cells = tokens.join(shared, "token").join(sets.select("node", "doc_id", "n"), "node").join(classes, "node", "left").join(homes, "node", "left")
     cells = written(cells.select("token", "node", "doc_id", "n", F.coalesce("class", "node").alias("class"), F.coalesce("home", "node").alias("home")), "jaccard-cells")
-    matrix = cells.groupBy("token", F.col("home").alias("group")).agg(F.min("class").alias("first"), F.max("class").alias("last"), F.min("n").alias("low"), F.max("n").alias("high"))
-    # Of two groups the members of one ask the other. A link needs SHARED common rare tokens, and sizes that fit.
+    matrix = cells.groupBy("token", "home").agg(F.min("class").alias("first"), F.max("class").alias("last"), F.min("n").alias("low"), F.max("n").alias("high"))
+    crowds = cells.select("home", "node").distinct().groupBy("home").agg(F.count("*").alias("sets"))
+    matrix = written(matrix.join(crowds, "home"), "jaccard-matrix")
+    # Two groups may hold a link if they share SHARED rare tokens, their sizes fit, and they aren't one class already.
+    left, right = ([F.col(c).alias(f"{side}_{c}") for c in matrix.columns] for side in "ab")
+    unlinked = F.least("a_first", "b_first") != F.greatest("a_last", "b_last")
+    fits = (F.col("a_low") * percent <= F.col("b_high") * 100) & (F.col("b_low") * percent <= F.col("a_high") * 100)
+    pairs = matrix.select(*left).join(matrix.select(*right), F.col("a_token") == F.col("b_token")).where((F.col("a_home") < F.col("b_home")) & unlinked & fits)
+    # The smaller group asks: only its members move.
+    asks = (F.col("a_sets") < F.col("b_sets")) | ((F.col("a_sets") == F.col("b_sets")) & (F.col("a_home") < F.col("b_home")))
+    asked = [F.when(asks, F.col(f"b_{c}")).otherwise(F.col(f"a_{c}")).alias(c) for c in ("home", "first", "last", "low", "high")]
+    pairs = pairs.select(F.when(asks, F.col("a_home")).otherwise(F.col("b_home")).alias("asking"), *asked).groupBy("asking", F.col("home").alias("group"))
+    pairs = pairs.agg(F.count("*").alias("tokens"), F.min("first").alias("first"), F.max("last").alias("last"), F.min("low").alias("low"), F.max("high").alias("high")).where(F.col("tokens") >= SHARED)
+    members = cells.select("home", "node", "doc_id", "class", "n").distinct()
     unlinked = (F.col("first") != F.col("class")) | (F.col("last") != F.col("class"))
     fits = (F.col("n") * percent <= F.col("high") * 100) & (F.col("low") * percent <= F.col("n") * 100)
-    asking = cells.join(matrix, "token").where((F.col("home") < F.col("group")) & unlinked & fits)
-    opened = written(asking.groupBy("node", "doc_id", "class", "group").count().where(F.col("count") >= SHARED).drop("count"), "jaccard-open")
+    opened = written(pairs.join(members, F.col("asking") == F.col("home")).where(unlinked & fits).select("node", "doc_id", "class", "group"), "jaccard-open")
 
     # Each opened group meets its askers in blocks; its members with shared tokens go to every block.
     asked = opened.groupBy("group").count().select("group", F.ceil(F.col("count") / GROUP).alias("blocks"))
@@ -216,11 +224,26 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     meeting = written(askers.unionByName(holders), "jaccard-meeting")
     far = components(link_groups(meeting.join(token_sets(docs, meeting, rarity, size), "node"), percent))
 
-    # Classes of sets, joined where later links joined them; then the smallest doc_id of each.
-    final = every.select("doc_id", "n", "node").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    final = final.join(far.select(F.col("node").alias("class"), F.col("class").alias("joined")), "class", "left").withColumn("class", F.coalesce("joined", "class"))
-    lowest = final.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("lowest"))
-    return final.join(lowest, "class", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("lowest", "doc_id").alias("component_id"))
+    # Classes of sets, joined where later links joined them; then the first document of each.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
+    nodes = every.groupBy("node").agg(first, F.count("*").alias("rows")).join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    joined = far.select(F.col("node").alias("class"), F.col("class").alias("joined"))
+    nodes = written(nodes.join(joined, "class", "left").withColumn("class", F.coalesce("joined", "class")).drop("joined"), "jaccard-nodes")
+    lowest = written(nodes.groupBy("class").agg(F.min("first").alias("first"), F.count("*").alias("members")), "jaccard-first")
+    return every.select("doc_id", "text_hash", "n", "node"), written(looked_up(nodes.select("node", "class", "rows"), lowest, "class", "members", nodes.count()), "jaccard-names")
+
+
+def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
+    """Per document its number of distinct n-grams and the smallest doc_id that links lead to.
+
+    Two documents are linked when ``100 * common >= percent * union`` of their lower-cased (A-Z) word
+    n-grams. Documents without words have no set and are linked with nothing. There is one row per input row;
+    rows that repeat a doc_id with another text are linked by that text. Rows without a doc_id get the
+    component of their text, which is null if no other row is in it. Other columns are ignored.
+    """
+    every, sets = linked_sets(docs, size, percent)
+    found = looked_up(every, sets.select("node", "rows", F.col("first.doc_id").alias("lowest")), "node", "rows", every.count())
+    return found.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.coalesce("lowest", "doc_id")).alias("component_id"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,6 +252,16 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Keep of each component the document with the smallest id, with its own columns; lone ones stay."""
-    extra = similar_documents(docs, size, percent).where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(extra, docs["doc_id"] == extra["_copy"], "left_anti")
+    """Keep of each component the document with the smallest id, with its own columns; lone ones stay.
+
+    One row stays per component, also when ids repeat or are null (those come last): rows are told apart by doc_id
+    and text. Of rows that repeat both, any one stays. Texts without words are in no component and all stay.
+    """
+    every, sets = linked_sets(docs, size, percent)
+    found = looked_up(every.where("node is not null"), sets.select("node", "rows", "first"), "node", "rows", every.count())
+    keys = found.groupBy("doc_id", "text_hash").agg(F.count("*").alias("copies"), F.min("first").alias("first"))
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    keys = written(keys.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), stays.alias("_stays"), "copies").where("not _stays or copies > 1").drop("copies"), "jaccard-copies")
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    repeated = docs.join(keys.where("_stays"), same, "left_semi").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    return docs.join(keys, same, "left_anti").unionByName(repeated)

@@ -9,14 +9,13 @@ hash with them. Whatever was changed on the way shows at the top, as the folded
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwatch.llm.common import looked_up, numbered, written
+from lendwatch.llm.common import looked_up, numbered, settings, written
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 RUN = 3
@@ -125,19 +124,6 @@ def build_manifest(rows: DataFrame, fields: tuple[str, ...] = FIELDS, group: str
     return Manifest(written(bottom, "manifest-bottom"), every, root[0] if root else "")
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Session settings that hold for a while."""
-    before = {k: spark.conf.get(k, None) for k in values}
-    for k, v in values.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
-
-
 def check_rows(manifest: Manifest) -> DataFrame:
     """Climb from every leaf with its received hash.
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwatch.llm.common import table
+from lendwatch.llm.common import few_rows_at_a_time, table, written
 from lendwatch.llm.tagger import Tagger, encode
 
 KINDS = ("email", "ip", "card", "phone")
@@ -192,10 +192,13 @@ def examples(texts: list[str], size: int = 80, most: int = 6000, seed: int = 5)
 def train(docs: DataFrame, sample: int = 3000) -> Tagger:
     """Fit the network on the texts of at most ``sample`` documents that hold an at sign or a long number.
 
-    The sample takes the lowest hashes of doc_id and text, so it doesn't depend on the partitioning.
+    The sample takes texts of up to 20,000 characters with the lowest hashes of doc_id and text, so it doesn't depend
+    on the partitioning. Hashes are compared first, and then only the sample's texts are fetched.
     """
-    rows = docs.where(F.length("text").between(1, 20_000) & F.col("text").rlike("@|[0-9]{3}")).select("text", F.xxhash64("doc_id", "text").alias("h")).orderBy("h").limit(sample)
-    x, y = examples([r["text"] for r in rows.collect()])
+    hashed = docs.where(F.length("text").between(1, 20_000) & F.col("text").rlike("@|[0-9]{3}")).select("text", F.xxhash64("doc_id", "text").alias("h"))
+    lowest = [r["h"] for r in hashed.select("h").orderBy("h").limit(sample).collect()]
+    rows = sorted(hashed.where(F.col("h") <= lowest[-1]).dropDuplicates(["h"]).collect(), key=lambda r: r["h"]) if lowest else []
+    x, y = examples([r["text"] for r in rows])
     tagger = Tagger(len(KINDS) + 1)
     if len(x):
         tagger.fit(x, y)
@@ -342,7 +345,8 @@ def mask_personal(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
                 field = batch.schema.field(place)
                 yield batch.set_column(place, field, pa.array(masked, field.type))
 
-    return docs.mapInArrow(run, docs.schema)
+    with few_rows_at_a_time(docs.sparkSession):
+        return written(docs.mapInArrow(run, docs.schema), "masked-documents")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

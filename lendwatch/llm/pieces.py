@@ -64,7 +64,7 @@ class Neighbours(dict):
         self.pairs, self.split = pairs, split
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
-        if len(self) >= 1_000_000:
+        if len(self) >= 300_000:
             self.clear()
         found = self[pair] = stay_apart(self.pairs, self.split, *pair)
         return found
@@ -187,7 +187,7 @@ class PieceCoder:
         if found is None:
             found = self._part(part)
             if len(part) <= 64:
-                if len(self.known) >= 800_000:
+                if len(self.known) >= 200_000:
                     self.known.clear()
                 self.known[part] = found
         return found

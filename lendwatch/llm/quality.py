@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendwatch.llm.common import table, window_hashes, word_hashes, written
+from lendwatch.llm.common import few_rows_at_a_time, table, window_hashes, word_hashes, written
 
 SPACES = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -67,6 +67,10 @@ def stats_of(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([text_stats(t) for t in series], columns=STATS.names)
 
 
+# Otherwise a filter on the statistics would make Spark compute them a second time.
+stats_of = stats_of.asNondeterministic()
+
+
 def stratum() -> F.Column:
     """The language in lower case; a null one is a stratum of its own."""
     return F.coalesce(F.lower("lang"), F.lit(""))
@@ -149,12 +153,16 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, risk: float = 0.02, err
 
 
 def reject_poor(docs: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05) -> DataFrame:
-    """The documents that pass, with their own columns."""
-    stats = measure(docs)
-    cutoffs = learn_cutoffs(stats, labels, risk, error)
-    columns = [F.col(f"d.`{c}`") for c in docs.columns]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("d"), stratum().alias("stratum"), stats_of("text").alias("s")).select("d", "stratum", "s.*")
-    return verdict(rows, cutoffs).where("kept").select(*columns)
+    """The documents that pass, with their own columns.
+
+    The statistics are stored beside the documents, so each text is measured once. Rows are judged one by one:
+    null and repeated ids make no difference to the verdict. Null texts are rejected.
+    """
+    columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("d")
+    with few_rows_at_a_time(docs.sparkSession):
+        rows = written(docs.select(columns, stratum().alias("stratum"), stats_of("text").alias("s")).select("d", F.col("d.doc_id").cast("long").alias("doc_id"), "stratum", "s.*"), "quality-documents")
+    cutoffs = learn_cutoffs(rows.drop("d"), labels, risk, error)
+    return verdict(rows, cutoffs).where("kept").select(*[F.col(f"d.`{c}`") for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,9 +138,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_coverage: float = 0.8) -> DataFrame:
-    """The documents that cover no benchmark item, with their own columns."""
-    found = contaminated(docs, benchmark, min_match, min_coverage).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs["doc_id"] == found["_found"], "left_anti")
+    """The documents that cover no benchmark item, with their own columns.
+
+    Rows are dropped by their text, so null and repeated ids make no difference; null texts stay.
+    """
+    found = contaminated(docs.select(F.xxhash64("text").alias("doc_id"), "text"), benchmark, min_match, min_coverage).select(F.col("doc_id").alias("_found")).distinct()
+    return docs.join(found, F.xxhash64("text") == F.col("_found"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
