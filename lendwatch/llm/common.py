@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from lendwatch.session import shared_dir
 
+#: Paths of the tables that the innermost ``tables_made`` block has written so far.
+_MADE: ContextVar[list[str] | None] = ContextVar("tables made", default=None)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -64,9 +67,37 @@ def written(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/lendwatch-llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if (made := _MADE.get()) is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def tables_made() -> Iterator[list[str]]:
+    """The paths of all tables that ``written`` makes inside the block, so that they can be removed once unneeded.
+
+    Paths still in the list at the end pass on to the block around this one.
+    """
+    made: list[str] = []
+    token = _MADE.set(made)
+    try:
+        yield made
+    finally:
+        _MADE.reset(token)
+        if (outer := _MADE.get()) is not None:
+            outer.extend(made)
+
+
+def remove_tables(spark: SparkSession, made: list[str], keep: tuple[DataFrame, ...] = ()) -> None:
+    """Delete tables that ``tables_made`` has listed, but for those that ``keep`` reads, and take them off the list."""
+    needed = {file.rsplit("/", 1)[0].rsplit("/", 1)[-1] for df in keep for file in df.inputFiles()}
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for path in [p for p in made if p.rsplit("/", 1)[-1] not in needed]:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(conf).delete(folder, True)
+        made.remove(path)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Session settings that hold for what is written inside the block."""

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwatch.llm.common import grouped, looked_up, shuffle_width, table, window_hashes, word_hashes, written
+from lendwatch.llm.common import grouped, looked_up, remove_tables, shuffle_width, table, tables_made, window_hashes, word_hashes, written
 from lendwatch.llm.graph import components
 
 SKETCH_BITS = 17
@@ -180,6 +180,13 @@ def linked_sets(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, Da
 
     ``first`` is the group's first document as (no_id, doc_id, text_hash); ``rows`` says how many documents have the set.
     """
+    with tables_made() as made:
+        every, sets = _linked_sets(docs, size, percent)
+        remove_tables(docs.sparkSession, made, keep=(every, sets))
+    return every, sets
+
+
+def _linked_sets(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
     spark = docs.sparkSession
     rarity = spark.sparkContext.broadcast(Rarity(token_frequencies(docs, size)))
     every = written(summaries(docs, rarity, size, percent), "jaccard-documents")
@@ -263,5 +270,8 @@ def one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
     keys = written(keys.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), stays.alias("_stays"), "copies").where("not _stays or copies > 1").drop("copies"), "jaccard-copies")
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    kept = docs.join(keys, same, "left_anti")
+    if keys.where("_stays").isEmpty():
+        return kept  # no row repeats both id and text, so the documents are read and moved once
     repeated = docs.join(keys.where("_stays"), same, "left_semi").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
-    return docs.join(keys, same, "left_anti").unionByName(repeated)
+    return kept.unionByName(repeated)

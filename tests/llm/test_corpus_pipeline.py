@@ -27,8 +27,8 @@ def test_stages_keep_one_clean_copy(spark, tmp_path):
 
     docs, seen = spark.read.parquet(str(tmp_path / "documents.parquet")), {}
     for name, stage in corpus_pipeline.STAGES:
-        docs = stage(spark, docs, str(tmp_path))
-        seen[name] = docs
+        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
+        docs = seen[name] = spark.read.parquet(str(tmp_path / name))
     ids = {name: sorted((r["doc_id"] or 0 for r in df.select("doc_id").collect())) for name, df in seen.items()}
     assert ids["quality rules"] == [0, 0, 0, 0, 1, 2, 2, 3, 3, 4, 5, 6]
     assert ids["near duplicates"] == [0, 0, 1, 3, 3, 5, 6]
