@@ -41,8 +41,7 @@ def reference_rows(book: DataFrame) -> DataFrame:
 def pending_rows(book: DataFrame, max_rows: int | None = None, flag: str = "label_is_mature") -> DataFrame:
     """Label-pending rows ordered by key (then the other columns); the latest loans if none is pending.
 
-    ``max_rows`` keeps the first rows of that order (a top-k, not a sample). Without it every
-    qualifying row is returned and no global sort is needed.
+    ``max_rows`` keeps the first rows of that order (a top-k, not a sample).
     """
     pending = book.filter(C.is_pending(flag))
     if pending.isEmpty():
@@ -52,9 +51,8 @@ def pending_rows(book: DataFrame, max_rows: int | None = None, flag: str = "labe
     else:
         order = [F.col("loan_account_no").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in book.columns if c != "loan_account_no"]
         chosen = pending
-    if max_rows is None:
-        return chosen
-    return chosen.orderBy(*order).limit(max_rows)
+    ordered = chosen.orderBy(*order)
+    return ordered if max_rows is None else ordered.limit(max_rows)
 
 
 def maturity_as_of(book: DataFrame, as_of: _dt.date = spec.BOOK_AS_OF) -> DataFrame:

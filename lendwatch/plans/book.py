@@ -28,8 +28,8 @@ def matured_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_loans(spark: SparkSession, data_dir: str, max_rows: int | None = None) -> DataFrame:
-    """Label-pending loans in account order."""
-    return FE.pending_rows(read_loan_book(spark, data_dir), max_rows).orderBy(F.col("loan_account_no").asc_nulls_last())
+    """Label-pending loans in account order; if none is pending, all loans, latest first."""
+    return FE.pending_rows(read_loan_book(spark, data_dir), max_rows)
 
 
 def maturity_as_of(spark: SparkSession, data_dir: str, as_of=spec.BOOK_AS_OF) -> DataFrame:

@@ -127,11 +127,14 @@ def delayed_performance(rows: DataFrame, as_of: _dt.date, threshold: float = spe
 
 
 def evaluate_delayed_labels(
-    spark: SparkSession, data_dir: str, as_of=spec.LOG_AS_OF, threshold: float = spec.DECISION_THRESHOLD, out_dir: str | None = None, write: bool = True
+    spark: SparkSession, data_dir: str, as_of=spec.LOG_AS_OF, threshold: float = spec.DECISION_THRESHOLD, out_dir: str | None = None, write: bool = True, log: DataFrame | None = None
 ) -> DataFrame:
-    """Evaluate matured predictions, write rows, report and decision, and return the report row."""
+    """Evaluate matured predictions, write rows, report and decision, and return the report row.
+
+    ``log`` has the predictions, one row each; without it they are read from the raw records.
+    """
     as_of = _as_date(as_of)
-    rows = evaluation_rows(spark, data_dir, as_of)
+    rows = evaluation_rows(spark, data_dir, as_of) if log is None else O.evaluated_rows(log, read_loan_outcomes(spark, data_dir), as_of)
     base = output_path(spark, "delayed_evaluation", out_dir, data_dir) if write else None
     if write:
         # Evaluated rows are written once and reread, which also cuts the lineage of the report.

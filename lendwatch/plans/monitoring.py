@@ -22,11 +22,11 @@ POLICY = spec.DriftPolicy()
 class DriftInputs:
     """Both sides of a drift comparison and their shared value-count tables (built once, persisted)."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, log: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.reference = FE.reference_rows(read_loan_book(spark, data_dir))
-        self.current = FE.current_predictions(read_prediction_log(spark, data_dir))
+        self.current = FE.current_predictions(read_prediction_log(spark, data_dir)) if log is None else log
 
     @cached_property
     def numeric_counts(self) -> DataFrame:
@@ -310,9 +310,12 @@ def approx_data_profile(spark: SparkSession, data_dir: str, accuracy: int = 1000
     )
 
 
-def monitor_prediction_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None, write: bool = True) -> DataFrame:
-    """Full monitoring run: PSI and status per feature, and the side reports written as tables."""
-    d = DriftInputs(spark, data_dir)
+def monitor_prediction_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None, write: bool = True, log: DataFrame | None = None) -> DataFrame:
+    """Full monitoring run: PSI and status per feature, and the side reports written as tables.
+
+    ``log`` has the current predictions, one row each; without it they are read from the raw records.
+    """
+    d = DriftInputs(spark, data_dir, log)
     num_missing = d.missing_features(spec.NUMERIC_FEATURES)
     cat_missing = d.missing_features(spec.CATEGORICAL_FEATURES)
     num_psi = d.with_current_rows(d.numeric_psi)

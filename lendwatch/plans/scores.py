@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from lendwatch import spec
 from lendwatch.functions import columns as C
 from lendwatch.operators import features as FE
+from lendwatch.operators import intake as I
+from lendwatch.operators import model as MD
 from lendwatch.session import output_path
 from lendwatch.sources import read_loan_book, read_model_scores, read_prediction_log
 from lendwatch.sources.sinks import append_new
@@ -134,6 +136,40 @@ def prediction_records(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def application_records(parsed: DataFrame, bundle: MD.Bundle) -> DataFrame:
+    """Prediction-log rows for accepted applications: the same plan in batch and streaming."""
+    accepted = I.accepted_features(parsed)
+    scored = MD.score(bundle, accepted)
+    version = F.lit(bundle.manifest.model_version)
+    factors = C.risk_factors()
+    shown = display_columns("default_probability")
+    return scored.select(
+        uuid_from(F.col("application_id"), version).alias("prediction_id"),
+        F.col("received_at").alias("prediction_timestamp"),
+        "applicant_name",
+        version.alias("model_version"),
+        C.decision_band("default_probability").alias("decision"),
+        "default_probability",
+        shown["default_probability_percent"].alias("default_probability_percent"),
+        shown["approval_confidence"].alias("approval_confidence"),
+        C.top_reasons("default_probability", factors).alias("top_reasons"),
+        factors.alias("risk_factors"),
+        F.lit(spec.PENDING_STATUS).alias("label_status"),
+        C.expected_label_date("loan_origination_date", F.to_date("received_at")).alias("expected_label_date"),
+        F.lit(False).alias("label_is_mature_at_prediction"),
+        F.lit(None).cast("int").alias("actual_TARGET"),
+        F.lit(None).cast("int").alias("actual_days_past_due"),
+        F.lit(None).cast("date").alias("actual_label_arrival_date"),
+        "loan_origination_date",
+        *[F.col(c) for c in spec.NUMERIC_INPUTS],
+        F.col(spec.RATIO),
+        *[F.col(c) for c in spec.CATEGORICAL_FEATURES],
+        payload_json().alias("input_payload_json"),
+        "loan_account_no",
+        "application_id",
+    ).withColumn("prediction_date", F.to_date("prediction_timestamp"))
+
+
 def score_parity(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
     """Whether repeated scores of an account by one model version agree within the tolerance."""
     s = read_model_scores(spark, data_dir).withColumn("p", C.nan_to_null("default_probability")).filter(F.col("p").isNotNull())

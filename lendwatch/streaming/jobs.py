@@ -12,11 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwatch import spec
-from lendwatch.functions import columns as C
 from lendwatch.operators import intake as I
-from lendwatch.operators import model as MD
 from lendwatch.plans.models import trained_bundle
-from lendwatch.plans.scores import display_columns, payload_json, uuid_from
+from lendwatch.plans.scores import application_records
 from lendwatch.session import exists, is_dir, output_path
 from lendwatch.sources.sinks import append_new
 from lendwatch.sources.tables import table_path
@@ -33,40 +31,6 @@ def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def score_applications(parsed: DataFrame, bundle: MD.Bundle) -> DataFrame:
-    """Prediction-log rows for accepted applications: the same plan in batch and streaming."""
-    accepted = I.accepted_features(parsed)
-    scored = MD.score(bundle, accepted)
-    version = F.lit(bundle.manifest.model_version)
-    factors = C.risk_factors()
-    shown = display_columns("default_probability")
-    return scored.select(
-        uuid_from(F.col("application_id"), version).alias("prediction_id"),
-        F.col("received_at").alias("prediction_timestamp"),
-        "applicant_name",
-        version.alias("model_version"),
-        C.decision_band("default_probability").alias("decision"),
-        "default_probability",
-        shown["default_probability_percent"].alias("default_probability_percent"),
-        shown["approval_confidence"].alias("approval_confidence"),
-        C.top_reasons("default_probability", factors).alias("top_reasons"),
-        factors.alias("risk_factors"),
-        F.lit(spec.PENDING_STATUS).alias("label_status"),
-        C.expected_label_date("loan_origination_date", F.to_date("received_at")).alias("expected_label_date"),
-        F.lit(False).alias("label_is_mature_at_prediction"),
-        F.lit(None).cast("int").alias("actual_TARGET"),
-        F.lit(None).cast("int").alias("actual_days_past_due"),
-        F.lit(None).cast("date").alias("actual_label_arrival_date"),
-        "loan_origination_date",
-        *[F.col(c) for c in spec.NUMERIC_INPUTS],
-        F.col(spec.RATIO),
-        *[F.col(c) for c in spec.CATEGORICAL_FEATURES],
-        payload_json().alias("input_payload_json"),
-        "loan_account_no",
-        "application_id",
-    ).withColumn("prediction_date", F.to_date("prediction_timestamp"))
-
-
 def stream_score_applications(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Validate, score, explain and log arriving applications; write rejects; restart-safe."""
     bundle, _ = trained_bundle(spark, data_dir)
@@ -76,7 +40,7 @@ def stream_score_applications(spark: SparkSession, data_dir: str, out_dir: str |
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = I.parse_applications(batch.dropDuplicates(["application_id"])).persist()
         # An application is logged once, also when it is replayed after the model changed.
-        append_new(spark, score_applications(parsed, bundle), log_path, "application_id", "prediction_date")
+        append_new(spark, application_records(parsed, bundle), log_path, "application_id", "prediction_date")
         rejects = parsed.filter(~F.col("accepted")).select("application_id", "loan_account_no", "source", "received_at", "payload", "errors")
         append_new(spark, rejects, reject_path, "application_id")
         parsed.unpersist()
