@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch import spec
+from lendwatch.operators.joins import join_null_safe
 from lendwatch.operators.ordered import running_sums
 
 
@@ -94,6 +95,34 @@ def roc_auc(rows: DataFrame, groups: Sequence[str] = (), p: str = "p", y: str =
 SWEEP_THRESHOLDS: tuple[float, ...] = (0.25, 0.30, 0.35, 0.40, 0.45, 0.50)
 
 
+def auc_with_variance(rows: DataFrame, group: str, p: str = "p", y: str = "y") -> DataFrame:
+    """Per group: positives, negatives, auc and its variance, without comparing pairs.
+
+    A positive's placement is the share of negatives scored below it, a negative's the share of positives above it,
+    ties half. Both kinds average to the AUC; its variance is the sum of their sample variances over their numbers.
+    Null where a class is empty (auc) or has one row (variance).
+    """
+    scores = rows.groupBy(group, p).agg(F.sum(F.col(y).cast("long")).alias("_pos"), F.sum(1 - F.col(y).cast("long")).alias("_neg"))
+    scores = running_sums(scores, [group], p, ["_pos", "_neg"])
+    totals = scores.groupBy(group).agg(F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"))
+    placed = join_null_safe(scores, totals, [group], "left").select(
+        group, "_pos", "_neg", "positives", "negatives",
+        F.try_divide(F.col("_neg_below") + F.col("_neg") / 2, F.col("negatives")).alias("_of_pos"),
+        F.try_divide(F.col("positives") - F.col("_pos_below") - F.col("_pos") / 2, F.col("positives")).alias("_of_neg"),
+    )
+    auc = placed.groupBy(group).agg(F.try_divide(F.sum(F.col("_pos") * F.col("_of_pos")), F.max("positives")).alias("auc"))
+    placed = join_null_safe(placed, auc, [group], "left")
+
+    def part(count: str, placement: str, total: str) -> Column:
+        spread = F.sum(F.col(count) * (F.col(placement) - F.col("auc")) ** 2)
+        return F.try_divide(spread, F.max(F.col(total) * (F.col(total) - 1)).cast("double"))
+
+    return placed.groupBy(group).agg(
+        F.max("positives").alias("positives"), F.max("negatives").alias("negatives"), F.max("auc").alias("auc"),
+        (part("_pos", "_of_pos", "positives") + part("_neg", "_of_neg", "negatives")).alias("variance"),
+    )
+
+
 def threshold_sweep(rows: DataFrame, thresholds: Sequence[float] = SWEEP_THRESHOLDS, selected: float = spec.DECISION_THRESHOLD) -> DataFrame:
     """Precision, recall and F1 at each threshold, computed in a single aggregation pass."""
     aggs = [c for i, t in enumerate(thresholds) for c in confusion_aggs(t, suffix=f"_{i}")]

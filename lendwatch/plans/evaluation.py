@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lendwatch import spec
 from lendwatch.functions import columns as C
 from lendwatch.operators import features as FE
+from lendwatch.operators import isotonic as ISO
 from lendwatch.operators import metrics as M
 from lendwatch.operators import outcomes as O
 from lendwatch.session import output_path
@@ -169,6 +170,19 @@ def merge_loan_outcomes(spark: SparkSession, data_dir: str, as_of=spec.LOG_AS_OF
     )
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str, as_of=spec.LOG_AS_OF, out_dir: str | None = None, write: bool = True) -> DataFrame:
+    """The default rate to expect at each logged probability, per model version; stored for later scoring."""
+    rows = evaluation_rows(spark, data_dir, as_of)
+    counts = rows.groupBy("model_version", F.col("p").alias("default_probability")).agg(F.count("*").alias("predictions"), F.sum("y").cast("long").alias("defaults"))
+    table = ISO.calibrate(counts, "model_version", "default_probability", "predictions", "defaults")
+    table = table.select("model_version", "default_probability", "predictions", "defaults", F.col("calibrated").alias("calibrated_probability"))
+    if write:
+        path = output_path(spark, "calibration", out_dir, data_dir)
+        table.write.mode("overwrite").parquet(path)
+        table = spark.read.parquet(path)
+    return table
+
+
 def label_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the first outcome report arrives after the expected label date, per prediction month."""
     log = FE.current_predictions(read_prediction_log(spark, data_dir))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lendwatch import spec
 from lendwatch.functions import columns as C
+from lendwatch.operators import boosting as B
 from lendwatch.operators import explain as X
 from lendwatch.operators import features as FE
 from lendwatch.operators import metrics as M
@@ -102,6 +103,35 @@ def train_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _metrics_frame(spark, bundle)
 
 
+def train_default_model_fast(spark: SparkSession, data_dir: str, out_dir: str | None = None, tasks: int | None = None) -> DataFrame:
+    """Train all trees of the default model in one job, store them, and report the holdout's counts and metrics.
+
+    Every matured, labelled loan is used, also those that lack a feature. The same data and seed give the same row,
+    however the loans are partitioned.
+    """
+    params, seed = _params("boosted_trees")
+    loans = FE.with_ratio(FE.matured_rows(read_loan_book(spark, data_dir), require=True)).where("TARGET is not null")
+    split = stratified_split(loans, "TARGET", HOLDOUT_FRACTION, seed).select("TARGET", *spec.MODEL_FEATURES, "split").persist()
+    train, holdout = (split.where(F.col("split") == side).drop("split") for side in ("train", "test"))
+    classes = {r["TARGET"]: r["count"] for r in train.groupBy("TARGET").count().collect()}
+    weight = classes.get(0, 0) / max(classes.get(1, 0), 1)
+    trees = B.fit_trees(train, "TARGET", list(spec.NUMERIC_FEATURES), list(spec.CATEGORICAL_FEATURES), params, weight, seed, tasks)
+    scored = B.predict(trees, holdout, "p").withColumn("y", F.col("TARGET"))
+    measured = M.classification_metrics(scored, spec.DECISION_THRESHOLD).crossJoin(M.roc_auc(scored)).first()
+    counts = [int(measured[c]) for c in ("true_negative", "false_positive", "false_negative", "true_positive")]
+    row = (len(trees.feature), sum(classes.values()), sum(counts), *counts, *[measured[c] for c in ("auc_roc", "precision", "recall", "f1", "accuracy")])
+    result = spark.createDataFrame(
+        [row],
+        "trees int, training_rows bigint, holdout_rows bigint, true_negative bigint, false_positive bigint, false_negative bigint, true_positive bigint, "
+        "auc_roc double, precision double, recall double, f1 double, accuracy double",
+    )
+    path = output_path(spark, "models/fast-boosted-trees", out_dir, data_dir)
+    write_text(spark, f"{path}/trees.json", trees.to_json())
+    write_text(spark, f"{path}/manifest.json", json.dumps({"params": params, "seed": seed, "threshold": spec.DECISION_THRESHOLD, "metrics": result.first().asDict()}, sort_keys=True))
+    split.unpersist()
+    return result
+
+
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle, _ = trained_bundle(spark, data_dir, "random_forest")
     return _metrics_frame(spark, bundle)

@@ -59,6 +59,5 @@ def test_cycle_adds_nothing_on_a_rerun(spark, sf001, tmp_path):
     assert (first["accepted_applications"], first["new_predictions"]) == (accepted.count(), unseen) and unseen > 0
     assert first["log_rows"] == first["stored_predictions"] + unseen
     assert first["evaluated_predictions"] >= evaluation_rows(spark, sf001).count() > 0
-    log = PredictionLog(spark, str(tmp_path / "lending_cycle" / "prediction_log")).read() if (tmp_path / "lending_cycle").exists() else None
-    if log is not None:
-        assert log.where(F.col("model_version") == "test_2").isEmpty()
+    (path,) = tmp_path.rglob("lending_cycle/prediction_log")
+    assert PredictionLog(spark, str(path)).read().where(F.col("model_version") == "test_2").isEmpty()
