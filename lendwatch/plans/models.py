@@ -103,6 +103,17 @@ def train_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _metrics_frame(spark, bundle)
 
 
+def fit_default_trees(train: DataFrame, tasks: int | None = None) -> tuple[B.Trees | None, int]:
+    """The default model's trees and the number of loans they learnt from; no trees if a class is missing."""
+    params, seed = _params("boosted_trees")
+    classes = {r["TARGET"]: r["count"] for r in train.groupBy("TARGET").count().collect()}
+    negatives, positives = classes.get(0, 0), classes.get(1, 0)
+    if not negatives or not positives:
+        return None, sum(classes.values())
+    rows = train.select("TARGET", *spec.MODEL_FEATURES)
+    return B.fit_trees(rows, "TARGET", list(spec.NUMERIC_FEATURES), list(spec.CATEGORICAL_FEATURES), params, negatives / positives, seed, tasks), negatives + positives
+
+
 def train_default_model_fast(spark: SparkSession, data_dir: str, out_dir: str | None = None, tasks: int | None = None) -> DataFrame:
     """Train all trees of the default model in one job, store them, and report the holdout's counts and metrics.
 
@@ -113,13 +124,13 @@ def train_default_model_fast(spark: SparkSession, data_dir: str, out_dir: str |
     loans = FE.with_ratio(FE.matured_rows(read_loan_book(spark, data_dir), require=True)).where("TARGET is not null")
     split = stratified_split(loans, "TARGET", HOLDOUT_FRACTION, seed).select("TARGET", *spec.MODEL_FEATURES, "split").persist()
     train, holdout = (split.where(F.col("split") == side).drop("split") for side in ("train", "test"))
-    classes = {r["TARGET"]: r["count"] for r in train.groupBy("TARGET").count().collect()}
-    weight = classes.get(0, 0) / max(classes.get(1, 0), 1)
-    trees = B.fit_trees(train, "TARGET", list(spec.NUMERIC_FEATURES), list(spec.CATEGORICAL_FEATURES), params, weight, seed, tasks)
+    trees, training_rows = fit_default_trees(train, tasks)
+    if trees is None:
+        raise ValueError("the matured loans lack a class to learn from")
     scored = B.predict(trees, holdout, "p").withColumn("y", F.col("TARGET"))
     measured = M.classification_metrics(scored, spec.DECISION_THRESHOLD).crossJoin(M.roc_auc(scored)).first()
     counts = [int(measured[c]) for c in ("true_negative", "false_positive", "false_negative", "true_positive")]
-    row = (len(trees.feature), sum(classes.values()), sum(counts), *counts, *[measured[c] for c in ("auc_roc", "precision", "recall", "f1", "accuracy")])
+    row = (len(trees.feature), training_rows, sum(counts), *counts, *[measured[c] for c in ("auc_roc", "precision", "recall", "f1", "accuracy")])
     result = spark.createDataFrame(
         [row],
         "trees int, training_rows bigint, holdout_rows bigint, true_negative bigint, false_positive bigint, false_negative bigint, true_positive bigint, "

@@ -96,6 +96,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file that readers see whole or not at all; a file that is there already is replaced."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}")
+    write_text(spark, draft.toString(), text)
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(draft, target, options)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Size and modification time of every file below ``path``: changes whenever the input does."""
     jvm = spark.sparkContext._jvm

@@ -1,6 +1,8 @@
 """The shared prediction log and the lending cycle on it. All rows here are made up."""
 
 import datetime as dt
+import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,17 +49,19 @@ def test_merge_rewrites_only_changed_days(spark, log):
     assert got == {"p0": (None, None, "PENDING"), "p1": (1, 95, "MATURED"), "p2": (0, 10, "MATURED"), "p3": (None, None, "PENDING")}
 
 
-def test_cycle_adds_nothing_on_a_rerun(spark, sf001, tmp_path):
-    few = {"n_trees": 3, "max_depth": 3, "learning_rate": 0.3, "subsample": 0.9, "feature_fraction": 0.9}
-    bundles = [MD.fit_bundle(FE.matured_rows(read_loan_book(spark, sf001)), "boosted_trees", few, seed, f"test_{seed}") for seed in (1, 2)]
-    first, second = (cycle.lending_cycle(spark, sf001, out_dir=str(tmp_path), bundle=b).first() for b in bundles)
+def test_cycle_adds_nothing_on_a_rerun(spark, data_root, tmp_path):
+    data = os.path.join(data_root, "sf0.001")
+    few = {"n_trees": 2, "max_depth": 2, "learning_rate": 0.3, "subsample": 0.9, "feature_fraction": 0.9}
+    bundle = MD.fit_bundle(FE.matured_rows(read_loan_book(spark, data)), "boosted_trees", few, 1, "old model")
+    retrained = MD.Bundle(bundle.model, replace(bundle.manifest, model_version="new model"))
+    first, second = (cycle.lending_cycle(spark, data, out_dir=str(tmp_path), bundle=b).first() for b in (bundle, retrained))
     assert first == second
-    recorded = read_prediction_log(spark, sf001)
+    recorded = read_prediction_log(spark, data)
     assert first["stored_predictions"] == recorded.select("prediction_id").distinct().count()
-    accepted = parsed_applications(spark, sf001).where("accepted")
+    accepted = parsed_applications(spark, data).where("accepted")
     unseen = accepted.join(recorded.select("application_id").distinct(), "application_id", "left_anti").count()
     assert (first["accepted_applications"], first["new_predictions"]) == (accepted.count(), unseen) and unseen > 0
     assert first["log_rows"] == first["stored_predictions"] + unseen
-    assert first["evaluated_predictions"] >= evaluation_rows(spark, sf001).count() > 0
+    assert first["evaluated_predictions"] >= evaluation_rows(spark, data).count() > 0
     (path,) = tmp_path.rglob("lending_cycle/prediction_log")
-    assert PredictionLog(spark, str(path)).read().where(F.col("model_version") == "test_2").isEmpty()
+    assert PredictionLog(spark, str(path)).read().where(F.col("model_version") == "new model").isEmpty()
