@@ -23,7 +23,9 @@ from lendwatch.llm.common import table, written
 #: Elements whose content is never text of the page.
 SILENT = frozenset("script style template noscript svg math iframe object canvas head title textarea select button video audio map".split())
 #: Elements around the article rather than in it.
-AROUND = frozenset("nav footer aside form menu dialog".split())
+AROUND = frozenset("nav footer menu dialog".split())
+#: Elements that are mostly around the article, but on some pages hold it.
+MAYBE_AROUND = frozenset("aside form".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark meter output q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id and role that mark what surrounds an article.
@@ -31,6 +33,10 @@ NOISE = frozenset(
     "ad ads adsbygoogle advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr menu modal nav navbar navigation "
     "newsletter notice outbrain pagination popup promo promoted related replies respond share sharing sidebar signup social sponsor sponsored subscribe taboola toolbar widget".split()
 )
+#: Of these, words that also name subjects; they mark surroundings only where there is little text outside links.
+WEAK_NOISE = frozenset("banner related share sharing social".split())
+LITTLE = 200
+SURE, LIKELY, WEAK = 3, 2, 1
 ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NAME = re.compile(r"/?([a-zA-Z][a-zA-Z0-9:-]*)")
 TAG_END = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
@@ -44,21 +50,44 @@ class Block(NamedTuple):
     linked: int  # characters inside links
 
 
-def _element(name: str, attributes: str) -> tuple[str, bool]:
-    """The path step of an element, and whether it belongs to the page's surroundings."""
-    classes, noisy = [], name in AROUND
+def _element(name: str, attributes: str) -> tuple[str, int]:
+    """The path step of an element, and how surely it belongs to the page's surroundings (0: not at all)."""
+    classes, noisy = [], SURE if name in AROUND else LIKELY if name in MAYBE_AROUND else 0
     for key, *values in ATTRIBUTE.findall(attributes) if "=" in attributes else ():
         words = "".join(values).lower().split()
-        noisy = noisy or any(part in NOISE for word in words for part in re.split(r"[^a-z]+", word))
+        found = NOISE.intersection(part for word in words for part in re.split(r"[^a-z]+", word))
+        noisy = max(noisy, (LIKELY if found - WEAK_NOISE else WEAK) if found else 0)
         if key.lower() == "class":
             classes = sorted({re.sub(r"[0-9]+", "", w) for w in words} - {""})
     return ".".join([name, *classes]), noisy
 
 
+def without_surroundings(found: list[tuple[Block, tuple[int, ...]]], sureness: list[int], titled: set[int]) -> list[Block]:
+    """The blocks outside all marked elements, after marks that the page's text speaks against are dropped.
+
+    Each block comes with the numbers of the marked elements around it. A mark is wrong if its element holds most of the
+    page's text outside links, and the page's title too or nearly all that isn't marked otherwise: some layouts name
+    the sidebar or the comments in a class of the whole page. Weak marks are also wrong on elements with real text.
+    """
+    inside, linked = [0] * len(sureness), [0] * len(sureness)
+    amounts = [len(block.text) - min(block.linked, len(block.text)) for block, _ in found]
+    for (block, marks), amount in zip(found, amounts):
+        for mark in marks:
+            inside[mark] += amount
+            linked[mark] += block.linked
+    most = {k for k, sure in enumerate(sureness) if sure != SURE and inside[k] and 2 * inside[k] >= sum(amounts)}
+    wrong = most & titled | {k for k, sure in enumerate(sureness) if sure == WEAK and inside[k] >= max(LITTLE, linked[k])}
+    clear = sum(amount for (_, marks), amount in zip(found, amounts) if wrong.issuperset(marks))
+    wrong |= {k for k in most if 5 * clear < inside[k]}
+    return [block for block, marks in found if wrong.issuperset(marks)]
+
+
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page outside its surroundings, in page order, with white space made single."""
-    out: list[Block] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # name, path, whether it is left out
+    out: list[tuple[Block, tuple[int, ...]]] = []
+    stack: list[tuple[str, str, tuple[int, ...]]] = [("", "", ())]  # name, path, marked elements around
+    sureness: list[int] = []
+    titled: set[int] = set()
     buffer: list[str] = []
     linked = 0
     in_link = False
@@ -67,14 +96,14 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         if buffer:
             text = " ".join(html.unescape("".join(buffer)).split())
-            if text and not stack[-1][2]:
-                out.append(Block(stack[-1][1], text, linked))
+            if text:
+                out.append((Block(stack[-1][1], text, linked), stack[-1][2]))
             buffer.clear()
         linked = 0
 
     def say(text: str) -> None:
         nonlocal linked
-        if text and not stack[-1][2]:
+        if text:
             buffer.append(text)
             linked += len(text) * in_link
 
@@ -128,10 +157,16 @@ def blocks(page: str) -> list[Block]:
             stack.pop()
         step, noisy = _element(name, page[name_found.end() : at - 1])
         inside = any(n in ("article", "main") for n, _, _ in stack)
-        noisy = noisy and name not in ("html", "body", "article", "main") or name == "header" and not inside
-        stack.append((name, f"{stack[-1][1]}/{step}", stack[-1][2] or noisy))
+        noisy = SURE if name == "header" and not inside else 0 if name in ("html", "body", "article", "main") else noisy
+        marks = stack[-1][2]
+        if noisy:
+            marks += (len(sureness),)
+            sureness.append(noisy)
+        if name == "h1":
+            titled.update(marks)
+        stack.append((name, f"{stack[-1][1]}/{step}", marks))
     flush()
-    return out
+    return without_surroundings(out, sureness, titled)
 
 
 LEAF = re.compile(r"/(?:p|h[1-6]|li|ul|ol|dl|dt|dd|td|th|tr|tbody|thead|table|blockquote|pre|figure|figcaption)(?:\.[^/]*)?$")

@@ -51,6 +51,20 @@ def test_page_text_without_surroundings(spark):
     assert got[2] == "" and got[3] == "Alone" and len(got) == 5
 
 
+def test_page_text_survives_misleading_layouts():
+    """Layouts that name surroundings around or inside the article keep it whole; real surroundings stay out."""
+    story = "<h1>Head</h1>" + "<p>Some words of the story, told at length. </p>" * 12
+    expected = "Head" + "\nSome words of the story, told at length." * 12
+    comments = "<div id=comments><h2>Two comments</h2>" + "<article class=comment><p>I have read this and think otherwise.</p></article>" * 30 + "</div>"
+    around = "<nav><a href=x>Home</a></nav><div class=sidebar><p>Popular now</p></div><div class=share><a href=x>Share this</a></div><footer>End</footer>"
+    for layout in (
+        "<form id=aspnetForm>{}</form>", '<div class="site-content no-sidebar">{}</div>', "<div id=content class=has-sidebar>{}</div>", '<div class="post comments-open">{}</div>',
+        "<article>{}</article>", "<article><div class=social-science>{}</div></article>",
+    ):
+        assert pages.main_text(layout.format(story) + around, []) == expected, layout
+        assert pages.main_text(layout.format(around + story + comments), []) == expected, layout
+
+
 def test_page_text_keeps_all_parts_of_an_article():
     long = "<p>" + "Some words of the story. " * 20 + "</p>"
     links = "<div class=more>" + "<a href=x>Another story</a> " * 9 + "</div>"
