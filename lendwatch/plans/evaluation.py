@@ -78,7 +78,7 @@ def retraining_verdict(reasons) -> F.Column:
 
 def retraining_decision(spark: SparkSession, data_dir: str, as_of=spec.LOG_AS_OF, threshold: float = spec.DECISION_THRESHOLD) -> DataFrame:
     """Per model version: retrain when rounded AUC, F1 or recall fall below the policy floors."""
-    rows = evaluation_rows(spark, data_dir, as_of).persist()
+    rows = evaluation_rows(spark, data_dir, as_of).select("model_version", "p", "y").persist()
     m = M.classification_metrics(rows, threshold, ["model_version"])
     auc = M.roc_auc(rows, ["model_version"])
     j = m.join(auc, "model_version", "left")
@@ -93,7 +93,7 @@ def retraining_decision(spark: SparkSession, data_dir: str, as_of=spec.LOG_AS_OF
 
 
 def performance_by_segment(spark: SparkSession, data_dir: str, as_of=spec.LOG_AS_OF, threshold: float = spec.DECISION_THRESHOLD) -> DataFrame:
-    rows = evaluation_rows(spark, data_dir, as_of).persist()
+    rows = evaluation_rows(spark, data_dir, as_of).select("model_version", "channel", "p", "y").persist()
     groups = ["model_version", "channel"]
     m = M.classification_metrics(rows, threshold, groups)
     auc = M.roc_auc(rows, groups)

@@ -120,6 +120,7 @@ def prediction_records(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.lit(None).cast("date").alias("actual_label_arrival_date"),
     )
     if write:
+        rec = rec.persist()  # read for the comparison with the log, the append and the result
         append_new(spark, rec.withColumn("prediction_date", F.to_date("prediction_timestamp")), output_path(spark, "prediction_log", out_dir, data_dir), "prediction_id", "prediction_date")
     return rec.select(
         "prediction_id",

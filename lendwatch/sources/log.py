@@ -31,7 +31,7 @@ class PredictionLog:
         return empty.select(*[F.lit(None).cast(t).alias(c) for c, t in self.types.items()])
 
     def _store(self, rows: DataFrame, mode: str) -> None:
-        rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(self.path)
+        rows.hint("rebalance", DAY).write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(self.path)
 
     def append(self, rows: DataFrame, key: str, logged_by: str) -> None:
         """Add the rows whose ``key`` no stored row carries; of rows that repeat a key, one is added.
