@@ -7,6 +7,8 @@
    fewer tokens than a link needs can't be linked; only the groups left over are opened and compared.
    As in prefix filtering, the matrix needs only each set's rarest tokens. Groups that a document is
    linked to already are left out.
+4. Wherever sets meet, their rarest tokens meet first. They bound what two sets can have in common, so that only
+   sets that may have a link are moved in full.
 
 Sets are compared by 64-bit hashes, at their full size. No pair is dropped by a cap; what is left out
 are comparisons between documents that a chain of links joins already.
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,6 +135,46 @@ def token_sets(docs: DataFrame, wanted: DataFrame, rarity, size: int) -> DataFra
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "node long, tokens binary").where("node is not null").dropDuplicates(["node"])
 
 
+def may_link(classes: np.ndarray, sizes: np.ndarray, lengths: np.ndarray, tokens: np.ndarray, percent: int) -> np.ndarray:
+    """Which members may have a link to a member of another class, judged by their rarest tokens alone.
+
+    ``tokens`` holds each member's ``lengths`` rarest tokens in ascending order, one member after another. Up to the
+    lower of two members' last tokens all common ones are known; beyond it, they share at most what that member has left.
+    """
+    count = len(sizes)
+    last = tokens[np.cumsum(lengths) - 1]
+    order = np.argsort(tokens, kind="stable")
+    tokens, owner = tokens[order], np.repeat(np.arange(count), lengths)[order]
+    common = np.zeros(count * count, np.int64)
+    at, step = np.arange(len(tokens)), 1
+    while len(at := at[at + step < len(tokens)]) and len(at := at[tokens[at] == tokens[at + step]]):
+        common += np.bincount(owner[at] * count + owner[at + step], minlength=count * count)
+        step += 1
+    a, b = np.divmod(np.flatnonzero(common), count)
+    left = np.where(last[a] <= last[b], sizes[a] - lengths[a], sizes[b] - lengths[b])
+    most = np.minimum(common[a * count + b] + left, np.minimum(sizes[a], sizes[b]))
+    possible = (classes[a] != classes[b]) & ((100 + percent) * most >= percent * (sizes[a] + sizes[b]))
+    found = np.zeros(count, bool)
+    found[a[possible]] = found[b[possible]] = True
+    return found
+
+
+def likely_members(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows (task, node, doc_id, class) that may have a link to another class of their task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in grouped(batches, "task"):
+            if group.num_rows > 1:
+                rare = group["rare"].combine_chunks()
+                tokens, lengths = rare.flatten().to_numpy().view(np.uint64), pc.list_value_length(rare).to_numpy()
+                found = may_link(group["class"].to_numpy(), group["n"].to_numpy(), lengths, tokens, percent)
+                if found.any():
+                    yield from group.select(["task", "node", "doc_id", "class"]).filter(pa.array(found)).to_batches()
+
+    joined = rows.join(sets.select("node", "n", "rare"), "node").select("task", "node", "doc_id", "class", "n", "rare")
+    return joined.repartition(shuffle_width(rows.sparkSession), "task").sortWithinPartitions("task").mapInArrow(run, "task long, node long, doc_id long, class long")
+
+
 def link_members(classes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """(class, lowest class joined to it) for the classes that links between members join.
 
@@ -196,8 +239,8 @@ def _linked_sets(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, D
     pivots = sets.select("node", "doc_id", F.posexplode("pivots").alias("k", "pivot"))
     sizes = pivots.groupBy("k", "pivot").count().where("count > 1").withColumn("parts", F.ceil(F.col("count") / GROUP))
     members = written(pivots.join(sizes, ["k", "pivot"]).select("node", "doc_id", "count", F.xxhash64("k", "pivot", F.pmod("node", "parts")).alias("task")), "jaccard-groups")
-    near = members.join(token_sets(docs, members, rarity, size), "node").withColumn("class", F.col("node"))
-    classes = written(components(link_groups(near, percent)), "jaccard-classes")
+    near = written(likely_members(members.withColumn("class", F.col("node")), sets, percent), "jaccard-near")
+    classes = written(components(link_groups(near.join(token_sets(docs, near, rarity, size), "node"), percent)), "jaccard-classes")
 
     # The matrix: which groups have which rare tokens. Only tokens that occur in several sets matter.
     tokens = sets.where("n > 1").select("node", F.explode("rare").alias("token"))
@@ -228,7 +271,7 @@ def _linked_sets(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, D
     askers = opened.join(asked, "group").select("node", "doc_id", "class", F.xxhash64("group", F.pmod("node", "blocks")).alias("task"))
     holders = cells.select("node", "doc_id", "class", F.col("home").alias("group")).distinct().join(asked, "group")
     holders = holders.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select("node", "doc_id", "class", F.xxhash64("group", "block").alias("task"))
-    meeting = written(askers.unionByName(holders), "jaccard-meeting")
+    meeting = written(likely_members(askers.unionByName(holders), sets, percent), "jaccard-meeting")
     far = components(link_groups(meeting.join(token_sets(docs, meeting, rarity, size), "node"), percent))
 
     # Classes of sets, joined where later links joined them; then the first document of each.

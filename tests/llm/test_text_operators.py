@@ -68,6 +68,24 @@ def test_jaccard_components_equal_brute_force(spark):
     assert got == _components(docs, 4, 85)
 
 
+def test_no_linked_set_is_held_back():
+    rng = np.random.default_rng(5)
+    held = 0
+    for percent in (80, 85):
+        for _ in range(60):
+            base = rng.choice(400, 120, replace=False)
+            sets = [np.unique(np.r_[rng.choice(base, rng.integers(1, 120), replace=False), rng.choice(400, rng.integers(0, 12))]).astype(np.uint64) for _ in range(8)]
+            sets += [np.unique(np.r_[s[: len(s) - len(s) // 12], [500 + i]]).astype(np.uint64) for i, s in enumerate(sets[:3])]
+            rare = [s[: len(s) - jaccard.needed(len(s), percent) + jaccard.SHARED] for s in sets]
+            classes = rng.integers(0, 9, len(sets))
+            found = jaccard.may_link(classes, np.array([len(s) for s in sets]), np.array([len(r) for r in rare]), np.concatenate(rare), percent)
+            for i, a in enumerate(sets):
+                linked = [classes[i] != classes[j] and 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)) for j, b in enumerate(sets)]
+                assert found[i] or not any(linked)
+            held += (~found).sum()
+    assert held > 0
+
+
 def test_jaccard_on_odd_rows(spark, odd):
     rows = jaccard.similar_documents(odd).collect()
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows}
