@@ -138,6 +138,8 @@ def _page_id(value: str | None) -> int | None:
 def describe(data: bytes) -> tuple:
     """(page_id, payload_bytes, payload_digest, record_type, refers_to, target_uri), the payload checked."""
     headers, block = parse(data)
+    if "warc-payload-digest" not in headers:
+        raise ValueError(f"{headers['warc-record-id']} has no payload digest")
     http, _, payload = block.partition(b"\r\n\r\n")
     size = next((int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")), len(payload))
     digest = headers["warc-payload-digest"].removeprefix("sha1:")

@@ -19,6 +19,13 @@ def test_archives_round_trip(spark, tmp_path):
     }
 
 
+def test_record_without_payload_digest_is_refused():
+    data = warc.record(7, "u", b"made up")
+    assert warc.describe(data)[:4] == (7, 7, warc.payload_digest(b"made up"), "response")
+    with pytest.raises(ValueError, match="no payload digest"):
+        warc.describe(data.replace(b"WARC-Payload-Digest", b"X-Payload-Digest"))
+
+
 def test_damaged_archives_are_refused():
     data = b"".join(warc.frames(iter([warc.record(k, "u", b"text %d" % k * 50) for k in range(20)])))
     assert len(list(warc.unpack(data))) == 20
