@@ -54,6 +54,24 @@ def test_split_equals_a_search_over_all_cuts():
     assert options[got["feature"][0, 0], got["cut"][0, 0], bool(got["missing_left"][0, 0])] == pytest.approx(max(options.values()))
 
 
+def test_models_learnt_together_equal_those_learnt_alone(spark, monkeypatch):
+    monkeypatch.setattr(B, "REBUILD", 2)
+    few = PARAMS | {"n_trees": 3}
+    rng = np.random.default_rng(3)
+    data = [(float(rng.integers(0, 90)), f"level {rng.integers(0, 400)}", int(rng.random() < 0.4)) for _ in range(3000)]
+    rows = spark.createDataFrame(data, "x double, kind string, y int")
+    sets, weights = [rows, rows.where("x < 50")], [1.5, 2.0]
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("together", "")
+    together = B.fit_all(sets, "y", ["x"], ["kind"], few, weights, tasks=3)
+    # Barrier mode waited a second for each of a tree's levels, in every model.
+    assert len(jobs.getJobIdsForGroup("together")) < 3 * 3 + 15
+    spark.sparkContext.setJobGroup("rest", "")
+    alone = [B.fit_trees(s, "y", ["x"], ["kind"], few, w, tasks=1) for s, w in zip(sets, weights)]
+    assert [t.to_json() for t in together] == [t.to_json() for t in alone]
+    assert len(together[0].binning.levels["kind"]) == rows.select("kind").distinct().count() > 255
+
+
 def test_full_model_within_minutes(spark, data_root, tmp_path):
     """300 trees on the loan book: the counts add up and the scores tell defaults apart."""
     row = train_default_model_fast(spark, os.path.join(data_root, "sf0.01"), str(tmp_path)).first()
