@@ -4,153 +4,115 @@ For one tree, the path-dependent conditional expectation given a feature set ``S
 leaves: ``f_x(S) = sum_l v_l * prod_{u in U_l} (a_u(x) if u in S else c_u)``, where ``U_l`` are the
 features split on along the leaf's path, ``a_u`` is 1 when ``x`` follows every split on ``u`` along
 that path, and ``c_u`` is the product of the cover ratios of those splits (Lundberg et al., 2020).
-Shapley values of that set function are linear in the leaves, and for one leaf only its path
-features matter, so each leaf needs a polynomial in the other path features' ``(c, a)`` pairs —
-at most ``depth`` terms. The leaf tables are small (bounded by trees x leaves), broadcast once,
-and evaluated with NumPy over Arrow batches in ``mapInPandas``; each row's values sum to its
-log-odds margin minus the base value.
+Shapley values of that set function are linear in the leaves, and for one leaf only the ``a_u`` of
+its path matter: at most ``2 ** depth`` patterns. Their values are computed once per leaf, and a row
+looks up its own. A level of a category counts as a feature of its own; its values are added up per
+category. Each row's values sum to its log-odds margin minus the base value.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwatch import spec
-from lendwatch.operators.model import FEATURES_COL, Bundle, classifier, mark_missing, prepare_inputs
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _leaf_tables(spark: SparkSession, bundle: Bundle, scratch: str) -> tuple[list, float]:
-    """Per tree: list of leaves (value, [(slot, kind, arg, go_left)], {slot: cover product}), scaled to log-odds."""
-    clf = classifier(bundle)
-    clf.write().overwrite().save(scratch)
-    # The node table is bounded by the model's size (trees x nodes), not by the data.
-    nodes = spark.read.parquet(f"{scratch}/data").select("treeID", "nodeData.*").collect()
-    weights = list(clf.treeWeights)
-    by_tree: dict[int, dict[int, object]] = {}
-    for r in nodes:
-        by_tree.setdefault(int(r["treeID"]), {})[int(r["id"])] = r
-    trees = []
-    base = 0.0
-    for tid in sorted(by_tree):
-        tree = by_tree[tid]
-        scale = 2.0 * weights[tid]
-        leaves = []
-
-        def cover(node) -> float:
-            stats = node["impurityStats"]
-            return float(stats[0]) if stats is not None and len(stats) > 0 else float(node["rawCount"])
-
-        def walk(node_id: int, path: list, covers: dict):
-            node = tree[node_id]
-            if node["leftChild"] < 0:
-                leaves.append((float(node["prediction"]) * scale, list(path), dict(covers)))
-                return
-            split = node["split"]
-            slot = int(split["featureIndex"])
-            kind = "cat" if int(split["numCategories"]) >= 0 else "cont"
-            arg = tuple(split["leftCategoriesOrThreshold"])
-            parent = cover(node)
-            for child_id, go_left in ((int(node["leftChild"]), True), (int(node["rightChild"]), False)):
-                ratio = cover(tree[child_id]) / parent if parent > 0 else 0.0
-                new_cov = dict(covers)
-                new_cov[slot] = new_cov.get(slot, 1.0) * ratio
-                walk(child_id, path + [(slot, kind, arg, go_left)], new_cov)
-
-        walk(0, [], {})
-        for value, _, covers in leaves:
-            base += value * float(np.prod(list(covers.values()))) if covers else value
-        trees.append(leaves)
-    return trees, base
-
-
-def _follows(x: np.ndarray, kind: str, arg: tuple, go_left: bool) -> np.ndarray:
-    if kind == "cont":
-        left = x <= arg[0]
-    else:
-        left = np.isin(x, np.asarray(arg, dtype=float))
-    return left if go_left else ~left
-
-
-def shap_batch(X: np.ndarray, trees: list, n_slots: int) -> np.ndarray:
-    """Tree SHAP values per encoded slot for a batch of rows (log-odds units)."""
-    n = X.shape[0]
-    phi = np.zeros((n, n_slots))
-    for leaves in trees:
-        for value, path, covers in leaves:
-            slots = list(covers.keys())
-            m = len(slots)
-            if m == 0:
-                continue
-            pos = {s: j for j, s in enumerate(slots)}
-            A = np.ones((n, m))
-            for slot, kind, arg, go_left in path:
-                A[:, pos[slot]] *= _follows(X[:, slot], kind, arg, go_left)
-            Cv = np.array([covers[s] for s in slots])
-            weights = np.array([math.factorial(k) * math.factorial(m - k - 1) / math.factorial(m) for k in range(m)])
-            for i in range(m):
-                poly = np.ones((n, 1))
-                for j in range(m):
-                    if j == i:
-                        continue
-                    nxt = np.zeros((n, poly.shape[1] + 1))
-                    nxt[:, :-1] += poly * Cv[j]
-                    nxt[:, 1:] += poly * A[:, j : j + 1]
-                    poly = nxt
-                s = poly @ weights[: poly.shape[1]]
-                phi[:, slots[i]] += value * (A[:, i] - Cv[i]) * s
+from lendwatch.operators.boosting import Trees
+from lendwatch.operators.model import Bundle, fill_ratio
+
+
+@dataclass
+class Leaf:
+    """The splits on a leaf's path as (node, left, slot's position), and per pattern the value of each slot's feature."""
+
+    path: list[tuple[int, bool, int]]
+    features: list[int]
+    values: np.ndarray
+
+
+def _pattern_values(value: float, covers: np.ndarray) -> np.ndarray:
+    """Shapley values of one leaf's slots, a line per slot, for each pattern of slots that a row follows (bit j: slot j)."""
+    m = len(covers)
+    follows = (np.arange(2**m)[None] >> np.arange(m)[:, None] & 1).astype(float)
+    weights = np.array([math.factorial(k) * math.factorial(m - k - 1) / math.factorial(m) for k in range(m)])
+    out = np.zeros((m, 2**m))
+    for i in range(m):
+        # Coefficient k: the sum over all sets of k other slots.
+        sums = np.ones((1, 2**m))
+        for j in range(m):
+            if j != i:
+                sums = np.pad(sums * covers[j], ((0, 1), (0, 0))) + np.pad(sums * follows[j], ((1, 0), (0, 0)))
+        out[i] = value * (follows[i] - covers[i]) * (weights @ sums)
+    return out
+
+
+def leaf_tables(trees: Trees) -> tuple[list[list[Leaf]], float]:
+    """Per tree its leaves that rows can reach, and the expected margin."""
+    tables, base, slots = [], 0.0, trees.slots()
+    for t, feature in enumerate(trees.feature):
+        leaves: list[Leaf] = []
+        open_nodes: list[tuple[int, list, dict[int, tuple[int, float]]]] = [(0, [], {})]
+        while open_nodes:
+            node, path, seen = open_nodes.pop()
+            if node >= len(feature):
+                value, covers = trees.value[t, node - len(feature)], np.array([c for _, c in seen.values()])
+                base += value * covers.prod()
+                if seen:
+                    leaves.append(Leaf(path, [f for f, _ in seen.values()], _pattern_values(value, covers)))
+            elif feature[node] < 0:
+                open_nodes.append((2 * node + 1, path, seen))
+            else:
+                slot = int(slots[t, node])
+                place = list(seen).index(slot) if slot in seen else len(seen)
+                for child, left in ((2 * node + 1, True), (2 * node + 2, False)):
+                    ratio = seen.get(slot, (0, 1.0))[1] * trees.cover[t, child] / trees.cover[t, node]
+                    open_nodes.append((child, [*path, (node, left, place)], seen | {slot: (int(feature[node]), ratio)}))
+        tables.append(leaves)
+    return tables, float(base)
+
+
+def shap_batch(bins: np.ndarray, trees: Trees, tables: list[list[Leaf]]) -> np.ndarray:
+    """Tree SHAP values in log-odds units, a line per feature, of binned rows."""
+    phi = np.zeros(bins.shape)
+    for t, leaves in enumerate(tables):
+        lefts = trees.goes_left(t, bins)
+        for leaf in leaves:
+            follows: dict[int, np.ndarray] = {}
+            for node, left, place in leaf.path:
+                own = lefts[node] if left else ~lefts[node]
+                follows[place] = follows[place] & own if place in follows else own
+            pattern = np.zeros(bins.shape[1], np.int64)
+            for place, own in follows.items():
+                pattern |= own.astype(np.int64) << place
+            for feature, values in zip(leaf.features, leaf.values):
+                phi[feature] += values.take(pattern)
     return phi
 
 
-def slot_to_feature(bundle: Bundle) -> list[str]:
-    m = bundle.manifest
-    owners = list(m.numeric_features)
-    for c in m.categorical_features:
-        owners += [c] * len(m.levels.get(c, []))
-    return owners
-
-
-def shapley_contributions(spark: SparkSession, bundle: Bundle, rows: DataFrame, scratch: str, key: str = "loan_account_no") -> DataFrame:
+def shapley_contributions(spark: SparkSession, bundle: Bundle, rows: DataFrame, key: str = "loan_account_no") -> DataFrame:
     """One row per input row and model feature: contribution and base value (log-odds units)."""
-    if bundle.manifest.algorithm != "boosted_trees":
+    if not isinstance(bundle.model, Trees):
         raise ValueError("tree SHAP here is defined for the boosted-tree model")
-    trees, base = _leaf_tables(spark, bundle, scratch)
-    owners = slot_to_feature(bundle)
-    features = list(bundle.manifest.numeric_features) + list(bundle.manifest.categorical_features)
-    index = {f: i for i, f in enumerate(features)}
-    mapping = np.zeros((len(owners), len(features)))
-    for s, f in enumerate(owners):
-        mapping[s, index[f]] = 1.0
-    shared = spark.sparkContext.broadcast((trees, base, mapping, features))
-    prepared = mark_missing(prepare_inputs(rows, bundle.manifest.ratio_median), list(bundle.manifest.numeric_features))
-    assembled = bundle.model.transform(prepared).select(F.col(key).alias("_key"), vector_to_array(FEATURES_COL).alias("_x"))
+    names = bundle.model.binning.names
+    shared = spark.sparkContext.broadcast((bundle.model, *leaf_tables(bundle.model)))
+    numeric, categorical = bundle.manifest.numeric_features, bundle.manifest.categorical_features
+    inputs = fill_ratio(rows, bundle.manifest.ratio_median).select(F.col(key).alias("_key"), *[F.col(c).cast("double").alias(c) for c in numeric], *categorical)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        t, b, mp, names = shared.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            X = np.vstack(pdf["_x"].to_numpy()).astype(float)
-            phi = shap_batch(X, t, mp.shape[0]) @ mp
-            k = len(names)
+        trees, tables, base = shared.value
+        for batch in batches:
+            phi = shap_batch(trees.binning.apply(batch), trees, tables)
             yield pd.DataFrame(
                 {
-                    key: np.repeat(pdf["_key"].to_numpy(), k),
-                    "feature": np.tile(np.array(names, dtype=object), len(pdf)),
-                    "contribution": phi.reshape(-1),
-                    "base_value": np.full(len(pdf) * k, b),
+                    key: np.repeat(batch["_key"].to_numpy(), len(names)),
+                    "feature": np.tile(np.array(names, dtype=object), len(batch)),
+                    "contribution": phi.T.reshape(-1),
+                    "base_value": np.full(phi.size, base),
                 }
             )
 
-    schema = f"{key} string, feature string, contribution double, base_value double"
-    return assembled.mapInPandas(run, schema)
+    return inputs.mapInPandas(run, f"{key} string, feature string, contribution double, base_value double")
