@@ -20,17 +20,27 @@ PAYLOAD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in ALL_FIE
 NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _number(text: Column) -> Column:
-    stripped = C.strip_ws(text)
+def _read_fields(parsed: DataFrame) -> DataFrame:
+    """Add ``_v_<field>``: each required field as a finite number or canonical category, null where it is neither.
+
+    Each step has columns of its own. The rules name a field many times, and Spark would repeat one long expression for each.
+    """
+    numbers = [f for f in spec.APPLICATION_REQUIRED if f not in spec.CATEGORICAL_FEATURES]
+    text = {f: F.col(f"_t_{f}") for f in numbers}
+    out = parsed.withColumns({f"_t_{f}": C.strip_ws(F.col(f"_p.{f}")) for f in numbers})
     # A cast alone would also take suffixes such as ``38d``.
-    d = F.when(stripped.rlike(NUMBER), stripped).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    out = out.withColumns({f"_d_{f}": F.when(t.rlike(NUMBER), t).try_cast("double") for f, t in text.items()})
+    double = {f: F.col(f"_d_{f}") for f in numbers}
+    values = {f"_v_{f}": F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d) for f, d in double.items()}
+    values |= {f"_v_{f}": C.canonical_category(f, F.col(f"_p.{f}")) for f in spec.APPLICATION_REQUIRED if f in spec.CATEGORICAL_FEATURES}
+    return out.withColumns(values).drop(*[f"_{k}_{f}" for f in numbers for k in "td"])
 
 
 def parse_applications(apps: DataFrame, payload: str = "payload", received_at: str = "received_at") -> DataFrame:
     """Add typed ``app_<field>`` columns, canonical categories, ``errors`` (sorted) and ``accepted``."""
     keys = F.json_object_keys(F.col(payload))
     parsed = apps.withColumn("_keys", keys).withColumn("_p", F.from_json(F.col(payload), PAYLOAD_SCHEMA))
+    parsed = _read_fields(parsed)
     cols: dict[str, Column] = {}
     errs: list[Column] = []
     # As the only element of an array, the object can't be followed by other text.
@@ -41,11 +51,11 @@ def parse_applications(apps: DataFrame, payload: str = "payload", received_at: s
         missing = raw.isNull()
         errs.append(F.when(missing, F.lit(f"{f}:missing")))
         if f in spec.CATEGORICAL_FEATURES:
-            canon = C.canonical_category(f, raw)
+            canon = F.col(f"_v_{f}")
             cols[f"app_{f}"] = canon
             errs.append(F.when(~missing & canon.isNull(), F.lit(f"{f}:domain")))
             continue
-        num = _number(raw)
+        num = F.col(f"_v_{f}")
         is_int = f in spec.APPLICATION_INTEGER_FIELDS
         bad_type = num.isNull() | ((num != F.floor(num)) if is_int else F.lit(False))
         errs.append(F.when(~missing & bad_type, F.lit(f"{f}:type")))
@@ -84,7 +94,7 @@ def parse_applications(apps: DataFrame, payload: str = "payload", received_at: s
         .when(F.col("app_loan_origination_date") > F.to_date(F.col(received_at)), F.lit("cross:future_date"))
     )
     errors = F.when(F.size("_field_errors") > 0, F.col("_field_errors")).otherwise(F.array_compact(F.array(cross)))
-    return out.withColumn("errors", errors).withColumn("accepted", F.size("errors") == 0).drop("_keys", "_p", "_field_errors")
+    return out.withColumn("errors", errors).withColumn("accepted", F.size("errors") == 0).drop("_keys", "_p", "_field_errors", *[f"_v_{f}" for f in spec.APPLICATION_REQUIRED])
 
 
 def accepted_features(parsed: DataFrame) -> DataFrame:
