@@ -72,6 +72,20 @@ def test_models_learnt_together_equal_those_learnt_alone(spark, monkeypatch):
     assert len(together[0].binning.levels["kind"]) == rows.select("kind").distinct().count() > 255
 
 
+def test_small_sets_are_learnt_in_one_task_beside_large_ones(spark, monkeypatch):
+    monkeypatch.setattr(B, "ROWS_PER_TASK", 500)
+    dealt, shares = [], B._shares
+    monkeypatch.setattr(B, "_shares", lambda sets, label, binnings, tasks: dealt.append((len(sets), tasks is None)) or shares(sets, label, binnings, tasks))
+    few = PARAMS | {"n_trees": 2}
+    rng = np.random.default_rng(4)
+    rows = spark.createDataFrame([(float(rng.integers(0, 90)), "a", int(rng.random() < 0.4)) for _ in range(1200)], "x double, kind string, y int")
+    sets = [rows, rows.where("x < 20"), rows.where("x < 80"), rows.where("x < 10")]
+    mixed = B.fit_all(sets, "y", ["x"], ["kind"], few, [1.0, 2.0, 3.0, 4.0])
+    assert dealt == [(2, True), (2, False)]
+    alone = [B.fit_trees(s, "y", ["x"], ["kind"], few, w, tasks=1) for s, w in zip(sets, (1.0, 2.0, 3.0, 4.0))]
+    assert [t.to_json() for t in mixed] == [t.to_json() for t in alone]
+
+
 def test_full_model_within_minutes(spark, data_root, tmp_path):
     """300 trees on the loan book: the counts add up and the scores tell defaults apart."""
     row = train_default_model_fast(spark, os.path.join(data_root, "sf0.01"), str(tmp_path)).first()
