@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendwatch import spec
 from lendwatch.functions import columns as C
+from lendwatch.operators.joins import join_one_per_key
 
 
 def latest_outcomes(outcomes: DataFrame, as_of: _dt.date | None = spec.LOG_AS_OF) -> DataFrame:
@@ -32,12 +33,11 @@ def latest_outcomes(outcomes: DataFrame, as_of: _dt.date | None = spec.LOG_AS_OF
 def attach_outcomes(predictions: DataFrame, outcomes: DataFrame, as_of: _dt.date = spec.LOG_AS_OF) -> DataFrame:
     """Add maturity and the newest known outcome to each prediction; immature rows get no outcome.
 
-    The join is an equi-join on the account; a hot account (such as a probe) is split by AQE's
-    skew-join handling because the outcome side holds one row per account.
+    A hot account (such as a probe) is dealt to several tasks.
     """
     latest = latest_outcomes(outcomes, as_of)
     mature = F.coalesce(F.col("expected_label_date") <= C.date_lit(as_of), F.lit(False))
-    joined = predictions.join(latest, "loan_account_no", "left")
+    joined = join_one_per_key(predictions, latest, "loan_account_no")
     known = mature & F.col("outcome_days_past_due").isNotNull()
     return joined.withColumns(
         {
