@@ -72,6 +72,28 @@ def test_models_learnt_together_equal_those_learnt_alone(spark, monkeypatch):
     assert len(together[0].binning.levels["kind"]) == rows.select("kind").distinct().count() > 255
 
 
+@pytest.mark.parametrize("listened_to", [1, 32])
+def test_several_trees_take_one_job(spark, rows, monkeypatch, listened_to):
+    monkeypatch.setattr(B, "MOST_LISTENED_TO", listened_to)
+    monkeypatch.setattr(B, "REBUILD", 10)
+    some = PARAMS | {"n_trees": 12}
+    group = f"heard from {listened_to}"
+    spark.sparkContext.setJobGroup(group, "")
+    spread = B.fit_trees(rows, "y", ["x", "z"], ["kind"], some, 1.5, tasks=3)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    spark.sparkContext.setJobGroup("rest", "")
+    # A job for each level would make 36 of them.
+    assert jobs < 25
+    assert spread.to_json() == B.fit_trees(rows, "y", ["x", "z"], ["kind"], some, 1.5, tasks=1).to_json()
+
+
+def test_rows_are_routed_by_their_bins():
+    # The first feature is numeric, the second a category; bin 0 is a missing value.
+    bins = np.array([[0, 1, 2, 3, 3], [1, 2, 2, 1, 0]], np.uint8)
+    for missing_left, places in ((True, [0, 1, 1, 2, 2]), (False, [2, 1, 1, 2, 2])):
+        assert B._leaf(bins, np.array([0, 1, -1]), np.array([2, 1, 0]), np.array([missing_left, False, False]), 1, 2).tolist() == places
+
+
 def test_small_sets_are_learnt_in_one_task_beside_large_ones(spark, monkeypatch):
     monkeypatch.setattr(B, "ROWS_PER_TASK", 500)
     dealt, shares = [], B._shares
