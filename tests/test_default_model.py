@@ -37,3 +37,20 @@ def test_contributions_equal_the_definition():
     got = X.shap_batch(np.array([[1], [2]], np.uint8), trees, tables)[:, 0]
     f_a, f_b = 1.0, 0.2 + 1.2 + 0.4 * 5
     assert got == pytest.approx([((f_a - base) + (1 - f_b)) / 2, ((f_b - base) + (1 - f_a)) / 2])
+
+
+def test_forest_rows_are_spread_over_tasks(spark, sf001, monkeypatch):
+    """More rows take more tasks, so that no task holds more than its share."""
+    dealt, build = [], MD.build_pipeline
+
+    def watched(*args):
+        pipeline = build(*args)
+        fit = pipeline.fit
+        pipeline.fit = lambda rows: dealt.extend(rows.rdd.glom().map(len).collect()) or fit(rows)
+        return pipeline
+
+    monkeypatch.setattr(MD, "build_pipeline", watched)
+    monkeypatch.setattr(MD, "FOREST_ROWS_PER_TASK", 100)
+    loans = read_loan_book(spark, sf001).where("TARGET is not null").coalesce(1)
+    MD.fit_bundle(loans, "random_forest", {"n_trees": 2, "max_depth": 2, "min_rows_per_leaf": 10}, 1, "v")
+    assert sum(dealt) == loans.count() and max(dealt) <= 110
