@@ -58,6 +58,41 @@ def category_side_counts(ref: DataFrame, cur: DataFrame, features: Sequence[str]
     return long.groupBy("side", "feature", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
+def mixed_side_counts(ref: DataFrame, cur: DataFrame, numeric: Sequence[str] = spec.NUMERIC_FEATURES, categorical: Sequence[str] = spec.CATEGORICAL_FEATURES) -> DataFrame:
+    """``(side, feature, value, text, n)`` for both kinds of feature from one pass over each side, nulls included.
+
+    Numeric features have a ``value`` (NaN counts as null), category columns a ``text``.
+    """
+    names = [*numeric, *categorical]
+    parts = []
+    for first, df in ((0, ref), (len(names), cur)):
+        items = []
+        # A small number stands for side and feature while rows are counted, as it is quicker to hash than two names.
+        for i, f in enumerate(names, first):
+            if f in df.columns:
+                number = C.nan_to_null(F.col(f).cast("double")) if f in numeric else F.lit(None).cast("double")
+                text = F.lit(None).cast("string") if f in numeric else F.col(f).cast("string")
+                items.append(F.struct(F.lit(i).alias("slot"), number.alias("value"), text.alias("text")))
+        if items:
+            parts.append(df.select(F.inline(F.array(*items))))
+    long = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    counts = long.groupBy("slot", "value", "text").agg(F.count(F.lit(1)).alias("n"))
+    feature = F.element_at(F.array(*[F.lit(f) for f in names]), F.col("slot") % len(names) + 1)
+    return counts.select(F.when(F.col("slot") < len(names), REFERENCE).otherwise(CURRENT).alias("side"), feature.alias("feature"), "value", "text", "n")
+
+
+def numbers_of(mixed: DataFrame) -> DataFrame:
+    """What ``numeric_side_counts`` gives, from mixed counts."""
+    return mixed.filter(F.col("value").isNotNull()).select("side", "feature", "value", "n")
+
+
+def texts_of(mixed: DataFrame, features: Sequence[str] = spec.CATEGORICAL_FEATURES, null_label: str | None = spec.MISSING) -> DataFrame:
+    """What ``category_side_counts`` gives, from mixed counts."""
+    value = F.col("text") if null_label is None else F.coalesce(F.col("text"), F.lit(null_label))
+    rows = mixed.filter(F.col("feature").isin(*features)).select("side", "feature", value.alias("value"), "n")
+    return rows.filter(F.col("value").isNotNull()).groupBy("side", "feature", "value").agg(F.sum("n").alias("n"))
+
+
 def wide_counts(side_counts: DataFrame) -> DataFrame:
     """``(feature, value, ref_n, cur_n)`` from side counts."""
     return side_counts.groupBy("feature", "value").agg(

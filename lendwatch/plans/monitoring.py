@@ -20,24 +20,38 @@ POLICY = spec.DriftPolicy()
 
 
 class DriftInputs:
-    """Both sides of a drift comparison and their shared value-count tables (built once, persisted)."""
+    """Both sides of a drift comparison and their shared value-count tables (built once, persisted).
 
-    def __init__(self, spark: SparkSession, data_dir: str, log: DataFrame | None = None):
+    With ``mixed`` numbers and categories are counted in one pass, for jobs that need both.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, log: DataFrame | None = None, mixed: bool = False):
+        self.mixed = mixed
         self.spark = spark
         self.data_dir = data_dir
         self.reference = FE.reference_rows(read_loan_book(spark, data_dir))
         self.current = FE.current_predictions(read_prediction_log(spark, data_dir)) if log is None else log
 
+    @cached_property
+    def mixed_counts(self) -> DataFrame:
+        return D.mixed_side_counts(self.reference, self.current).persist()
+
     @cached_property
     def numeric_counts(self) -> DataFrame:
+        if self.mixed:
+            return D.numbers_of(self.mixed_counts)
         return D.numeric_side_counts(self.reference, self.current, spec.NUMERIC_FEATURES).persist()
 
     @cached_property
     def category_counts(self) -> DataFrame:
+        if self.mixed:
+            return D.texts_of(self.mixed_counts)
         return D.category_side_counts(self.reference, self.current, spec.CATEGORICAL_FEATURES, spec.MISSING).persist()
 
     @cached_property
     def category_counts_no_null(self) -> DataFrame:
+        if self.mixed:
+            return D.texts_of(self.mixed_counts, null_label=None)
         return D.category_side_counts(self.reference, self.current, spec.CATEGORICAL_FEATURES, None).persist()
 
     @cached_property
@@ -94,7 +108,7 @@ def _status_rows(d: DriftInputs) -> DataFrame:
 
 def psi_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift status and alert flag per model feature from its PSI and the current row count."""
-    d = DriftInputs(spark, data_dir)
+    d = DriftInputs(spark, data_dir, mixed=True)
     return _ordered(_status_rows(d), "feature", "status", D.is_alert(F.col("status")).alias("alert"))
 
 
@@ -167,24 +181,24 @@ def _summary(d: DriftInputs) -> DataFrame:
 
 
 def monitoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _summary(DriftInputs(spark, data_dir))
+    return _summary(DriftInputs(spark, data_dir, mixed=True))
 
 
 def drift_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = DriftInputs(spark, data_dir)
+    d = DriftInputs(spark, data_dir, mixed=True)
     out = D.distribution_distances(d.numeric_counts, d.category_counts_no_null, spec.MODEL_FEATURES)
     return _ordered(out, "feature", "method", "distance", "drifted")
 
 
 def drift_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = DriftInputs(spark, data_dir)
+    d = DriftInputs(spark, data_dir, mixed=True)
     out = D.drift_tests(d.numeric_counts, d.category_counts_no_null, spec.MODEL_FEATURES)
     return _ordered(out, "feature", "method", "statistic", "p_value", "drifted")
 
 
 def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dataset verdict: distances for a large reference, tests otherwise; drift when half the features drift."""
-    d = DriftInputs(spark, data_dir)
+    d = DriftInputs(spark, data_dir, mixed=True)
     large = d.reference.limit(POLICY.large_reference_rows + 1).count() > POLICY.large_reference_rows
     if large:
         per_feature, family = D.distribution_distances(d.numeric_counts, d.category_counts_no_null, spec.MODEL_FEATURES), "distance"
@@ -205,7 +219,7 @@ _INTEGER_FEATURES = {f.name for f in spec.LOAN_BOOK_SCHEMA.fields if f.dataType.
 
 def data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per side and feature: counts, missing, distinct, mode and the numeric summary."""
-    d = DriftInputs(spark, data_dir)
+    d = DriftInputs(spark, data_dir, mixed=True)
     nc = d.numeric_counts
     v = F.col("value")
     mode_num = F.min_by(v, F.struct((-F.col("n")).alias("k"), v.alias("v")))
@@ -315,7 +329,7 @@ def monitor_prediction_drift(spark: SparkSession, data_dir: str, out_dir: str |
 
     ``log`` has the current predictions, one row each; without it they are read from the raw records.
     """
-    d = DriftInputs(spark, data_dir, log)
+    d = DriftInputs(spark, data_dir, log, mixed=True)
     num_missing = d.missing_features(spec.NUMERIC_FEATURES)
     cat_missing = d.missing_features(spec.CATEGORICAL_FEATURES)
     num_psi = d.with_current_rows(d.numeric_psi)
