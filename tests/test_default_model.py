@@ -1,5 +1,7 @@
 """The stored default model: its scores, explanations and importances. The hand-made tree is made up."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from lendwatch import spec
 from lendwatch.operators import boosting as B
 from lendwatch.operators import explain as X
 from lendwatch.operators import model as MD
+from lendwatch.plans import models
 from lendwatch.sources import read_loan_book
 
 PARAMS = {"n_trees": 3, "max_depth": 3, "learning_rate": 0.3, "subsample": 0.9, "feature_fraction": 0.9}
@@ -54,3 +57,13 @@ def test_forest_rows_are_spread_over_tasks(spark, sf001, monkeypatch):
     loans = read_loan_book(spark, sf001).where("TARGET is not null").coalesce(1)
     MD.fit_bundle(loans, "random_forest", {"n_trees": 2, "max_depth": 2, "min_rows_per_leaf": 10}, 1, "v")
     assert sum(dealt) == loans.count() and max(dealt) <= 110
+
+
+def test_metrics_read_the_stored_holdout_scores(spark, sf001, monkeypatch):
+    monkeypatch.setattr(models, "BOOST", replace(models.BOOST, n_trees=2, max_depth=2))
+    plans, measure = [], models.holdout_metrics
+    monkeypatch.setattr(models, "holdout_metrics", lambda rows, threshold: plans.append(rows._jdf.queryExecution().toString()) or measure(rows, threshold))
+    bundle, path = models.trained_bundle(spark, sf001)
+    # Each of the several passes over these rows would otherwise run all trees.
+    assert len(plans) == 1 and "EvalPython" not in plans[0]
+    assert bundle.manifest.metrics["holdout_rows"] == spark.read.parquet(f"{path}/holdout").count() > 0
