@@ -34,25 +34,27 @@ class Leaf:
     values: np.ndarray
 
 
-def _pattern_values(value: float, covers: np.ndarray) -> np.ndarray:
-    """Shapley values of one leaf's slots, a line per slot, for each pattern of slots that a row follows (bit j: slot j)."""
-    m = len(covers)
+def _pattern_values(leaf_values: np.ndarray, covers: np.ndarray) -> np.ndarray:
+    """Shapley values of leaves with equally many slots: per leaf a line per slot, for each pattern of slots that a row follows (bit j: slot j)."""
+    leaves, m = covers.shape
     follows = (np.arange(2**m)[None] >> np.arange(m)[:, None] & 1).astype(float)
     weights = np.array([math.factorial(k) * math.factorial(m - k - 1) / math.factorial(m) for k in range(m)])
-    out = np.zeros((m, 2**m))
+    out = np.zeros((leaves, m, 2**m))
     for i in range(m):
         # Coefficient k: the sum over all sets of k other slots.
-        sums = np.ones((1, 2**m))
+        sums = np.ones((leaves, 1, 2**m))
         for j in range(m):
             if j != i:
-                sums = np.pad(sums * covers[j], ((0, 1), (0, 0))) + np.pad(sums * follows[j], ((1, 0), (0, 0)))
-        out[i] = value * (follows[i] - covers[i]) * (weights @ sums)
+                sums = np.pad(sums * covers[:, j, None, None], ((0, 0), (0, 1), (0, 0))) + np.pad(sums * follows[j], ((0, 0), (1, 0), (0, 0)))
+        out[:, i] = leaf_values[:, None] * (follows[i] - covers[:, i, None]) * (weights @ sums)
     return out
 
 
 def leaf_tables(trees: Trees) -> tuple[list[list[Leaf]], float]:
     """Per tree its leaves that rows can reach, and the expected margin."""
     tables, base, slots = [], 0.0, trees.slots()
+    # Leaves by their number of slots, with value and covers; their patterns are worked out together.
+    alike: dict[int, list[tuple[Leaf, float, np.ndarray]]] = {}
     for t, feature in enumerate(trees.feature):
         leaves: list[Leaf] = []
         open_nodes: list[tuple[int, list, dict[int, tuple[int, float]]]] = [(0, [], {})]
@@ -62,7 +64,8 @@ def leaf_tables(trees: Trees) -> tuple[list[list[Leaf]], float]:
                 value, covers = trees.value[t, node - len(feature)], np.array([c for _, c in seen.values()])
                 base += value * covers.prod()
                 if seen:
-                    leaves.append(Leaf(path, [f for f, _ in seen.values()], _pattern_values(value, covers)))
+                    leaves.append(Leaf(path, [f for f, _ in seen.values()], np.empty(0)))
+                    alike.setdefault(len(seen), []).append((leaves[-1], value, covers))
             elif feature[node] < 0:
                 open_nodes.append((2 * node + 1, path, seen))
             else:
@@ -72,6 +75,10 @@ def leaf_tables(trees: Trees) -> tuple[list[list[Leaf]], float]:
                     ratio = seen.get(slot, (0, 1.0))[1] * trees.cover[t, child] / trees.cover[t, node]
                     open_nodes.append((child, [*path, (node, left, place)], seen | {slot: (int(feature[node]), ratio)}))
         tables.append(leaves)
+    for found in alike.values():
+        own, leaf_values, covers = zip(*found)
+        for leaf, values in zip(own, _pattern_values(np.array(leaf_values), np.stack(covers))):
+            leaf.values = values
     return tables, float(base)
 
 

@@ -67,3 +67,21 @@ def test_metrics_read_the_stored_holdout_scores(spark, sf001, monkeypatch):
     # Each of the several passes over these rows would otherwise run all trees.
     assert len(plans) == 1 and "EvalPython" not in plans[0]
     assert bundle.manifest.metrics["holdout_rows"] == spark.read.parquet(f"{path}/holdout").count() > 0
+
+
+def test_leaves_are_explained_together(monkeypatch):
+    rng, calls, values_of = np.random.default_rng(1), [], X._pattern_values
+    monkeypatch.setattr(X, "_pattern_values", lambda values, covers: calls.append(covers.shape) or values_of(values, covers))
+    trees, inner = 20, 7
+    cover = np.ones((trees, 15))
+    cover[:, inner:] = rng.integers(1, 9, (trees, 8))
+    for node in range(inner - 1, -1, -1):
+        cover[:, node] = cover[:, 2 * node + 1] + cover[:, 2 * node + 2]
+    binning = B.Binning({"x": [1.0, 2.0], "y": [1.0, 2.0], "z": [1.0]}, {})
+    shape = (trees, inner)
+    model = B.Trees(binning, 3, rng.integers(0, 3, shape), rng.integers(1, 3, shape), np.zeros(shape, bool), rng.random((trees, 8)), np.zeros(shape), cover)
+    tables, base = X.leaf_tables(model)
+    # One call for each number of features on a path, not one for each of the 160 leaves.
+    assert len(calls) <= 3
+    bins = rng.integers(0, 3, (3, 50)).astype(np.uint8)
+    assert np.allclose(X.shap_batch(bins, model, tables).sum(axis=0) + base, model.margins(bins))
